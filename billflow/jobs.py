@@ -9,12 +9,21 @@ report defines its own dates.
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from billflow.functions import as_of_date
-from billflow.operators import purchases, receivables
+from billflow.operators import changes, purchases, quality, receivables, sketches
+from billflow.plans import snapshots
+from billflow.session import run_folder
+from billflow.sources import sinks
 from billflow.sources.tables import (
+    ACCOUNT_CHANGES,
     ACCOUNTS,
+    BILLING_TABLES,
+    INVOICE_CHANGES,
     INVOICES,
     LINES,
     SKUS,
@@ -22,6 +31,9 @@ from billflow.sources.tables import (
     read_table,
 )
 
+# Run dates of the stored late-payment snapshots.
+SNAPSHOT_DATES = [_dt.date(2023, 12, 31), _dt.date(2024, 6, 30), _dt.date(2024, 12, 31)]
+
 
 # Receivables -----------------------------------------------------------------
 
@@ -132,3 +144,173 @@ def invoice_line_summary(spark: SparkSession, folder: str) -> DataFrame:
 def monthly_billing(spark: SparkSession, folder: str) -> DataFrame:
     t = read_billing_tables(spark, folder)
     return purchases.monthly_billing(t.invoices, t.invoice_line_items, t.skus)
+
+
+# Data quality ----------------------------------------------------------------
+
+def required_columns_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Missing required columns; raises one error naming every missing pair."""
+    tables = read_billing_tables(spark, folder).as_dict()
+    quality.require_columns(tables)
+    return quality.required_columns_report(spark, tables)
+
+
+def column_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.column_profile({n: read_table(spark, folder, n) for n in BILLING_TABLES})
+
+
+def duplicate_rows_report(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.duplicate_rows_report(
+        {n: read_table(spark, folder, n) for n in (ACCOUNTS, SKUS, INVOICES, LINES)})
+
+
+def key_conflict_report(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.key_conflict_report({
+        ACCOUNTS: (read_table(spark, folder, ACCOUNTS), "account_id"),
+        INVOICES: (read_table(spark, folder, INVOICES), "invoice_id"),
+        SKUS: (read_table(spark, folder, SKUS), "item_id"),
+    })
+
+
+def sku_price_check(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.sku_price_check(read_table(spark, folder, SKUS))
+
+
+def join_loss_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.join_loss_summary(*_four(spark, folder))
+
+
+def unmatched_line_items(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.unmatched_line_items(*_four(spark, folder))
+
+
+def invalid_invoice_dates(spark: SparkSession, folder: str) -> DataFrame:
+    """Unreadable issue dates, written to a quarantine folder and read back."""
+    out = f"{run_folder(spark, 'invalid_invoice_dates')}/quarantine"
+    sinks.write_parquet(quality.invalid_invoice_dates(read_table(spark, folder, INVOICES)), out)
+    return spark.read.parquet(out)
+
+
+def typed_invoice_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed invoices: 'ok' rows to a typed table, the rest to a quarantine folder."""
+    typed = quality.typed_invoices(read_table(spark, folder, INVOICES))
+    out = run_folder(spark, "typed_invoice_load")
+    sinks.write_partitions(typed.withColumn("load", F.when(F.col("status") == "ok", "typed")
+                                            .otherwise("quarantine")), out, "load")
+    stored = spark.read.parquet(out)
+    return stored.select("invoice_id", "account_id", "issue_date", "raw_date_issued", "status")
+
+
+# Change feeds ----------------------------------------------------------------
+
+# Instant used by the point-in-time reads.
+AS_OF_INSTANT = _dt.datetime(2024, 6, 30, tzinfo=_dt.timezone.utc)
+
+
+def dedup_change_feed(spark: SparkSession, folder: str) -> DataFrame:
+    return changes.distinct_events(read_table(spark, folder, INVOICE_CHANGES))
+
+
+def apply_invoice_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """The merged invoices table, written and read back; re-applying changes nothing."""
+    merged = changes.apply_invoice_changes(read_table(spark, folder, INVOICES),
+                                           read_table(spark, folder, INVOICE_CHANGES))
+    out = f"{run_folder(spark, 'apply_invoice_changes')}/invoices"
+    sinks.write_parquet(merged, out)
+    return spark.read.parquet(out)
+
+
+def apply_account_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """The merged accounts table, written and read back; re-applying changes nothing."""
+    merged = changes.apply_account_changes(read_table(spark, folder, ACCOUNTS),
+                                           read_table(spark, folder, ACCOUNT_CHANGES))
+    out = f"{run_folder(spark, 'apply_account_changes')}/accounts"
+    sinks.write_parquet(merged, out)
+    return spark.read.parquet(out)
+
+
+def account_history(spark: SparkSession, folder: str) -> DataFrame:
+    """The account history table, stored and read back."""
+    out = f"{run_folder(spark, 'account_history')}/account_history"
+    sinks.write_parquet(changes.account_history(read_table(spark, folder, ACCOUNT_CHANGES)), out)
+    return spark.read.parquet(out)
+
+
+def accounts_as_of(spark: SparkSession, folder: str) -> DataFrame:
+    return changes.accounts_as_of(read_table(spark, folder, ACCOUNTS),
+                                  read_table(spark, folder, ACCOUNT_CHANGES), AS_OF_INSTANT)
+
+
+def invoices_as_of(spark: SparkSession, folder: str) -> DataFrame:
+    return changes.invoices_as_of(read_table(spark, folder, INVOICES),
+                                  read_table(spark, folder, INVOICE_CHANGES), AS_OF_INSTANT)
+
+
+def late_payment_after_changes(spark: SparkSession, folder: str) -> DataFrame:
+    merged = changes.apply_invoice_changes(read_table(spark, folder, INVOICES),
+                                           read_table(spark, folder, INVOICE_CHANGES))
+    return receivables.late_payment(read_table(spark, folder, ACCOUNTS), merged, as_of_date(spark))
+
+
+def late_arrival_report(spark: SparkSession, folder: str) -> DataFrame:
+    return changes.late_arrival_report({
+        INVOICE_CHANGES: read_table(spark, folder, INVOICE_CHANGES),
+        ACCOUNT_CHANGES: read_table(spark, folder, ACCOUNT_CHANGES),
+    })
+
+
+# Sketches, samples and previews ----------------------------------------------
+
+def approx_distinct_products(spark: SparkSession, folder: str) -> DataFrame:
+    return sketches.approx_distinct_products(*_four(spark, folder))
+
+
+def invoice_cost_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return sketches.invoice_cost_quantiles(read_table(spark, folder, LINES),
+                                           read_table(spark, folder, SKUS))
+
+
+def heavy_hitter_skus(spark: SparkSession, folder: str) -> DataFrame:
+    return sketches.heavy_hitter_skus(read_table(spark, folder, LINES))
+
+
+def sample_invoices(spark: SparkSession, folder: str) -> DataFrame:
+    return sketches.sample_rows(read_table(spark, folder, INVOICES), fraction=0.01, seed=42)
+
+
+def preview_first_rows(spark: SparkSession, folder: str) -> DataFrame:
+    return sketches.preview(read_table(spark, folder, INVOICES), ["invoice_id"], 20)
+
+
+# Publishing ------------------------------------------------------------------
+
+def publish_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Late payment at 2024-06-30 published as CSV and Parquet, both read back."""
+    report = receivables.late_payment(read_table(spark, folder, ACCOUNTS),
+                                      read_table(spark, folder, INVOICES), _dt.date(2024, 6, 30))
+    paths = sinks.publish_report(report, run_folder(spark, "publish_report"), "late_payment")
+    return sinks.read_published(spark, paths, report.schema)
+
+
+def late_payment_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    """Dated late-payment snapshots, each run replacing only its own date."""
+    t = read_billing_tables(spark, folder)
+    path = f"{run_folder(spark, 'late_payment_snapshot')}/late_payment"
+    for day in SNAPSHOT_DATES:
+        sinks.write_snapshot(receivables.late_payment(t.accounts, t.invoices, day), path, day)
+    stored = spark.read.parquet(path)
+    return stored.select("snapshot_date", *[c for c in stored.columns if c != "snapshot_date"])
+
+
+def partitioned_aging_write(spark: SparkSession, folder: str) -> DataFrame:
+    """Aged invoices stored by issue month; rows per stored month."""
+    path = f"{run_folder(spark, 'partitioned_aging_write')}/aged_invoices"
+    snapshots.write_aged_by_month(read_table(spark, folder, INVOICES), path, as_of_date(spark))
+    return snapshots.rows_per_month(spark, path)
+
+
+def purchase_lines_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Purchase lines stored as a named table that SQL can query."""
+    snapshots.store_named_table(purchases.purchase_lines(*_four(spark, folder)),
+                                run_folder(spark, "purchase_lines"), "purchase_lines")
+    return spark.table("purchase_lines")

@@ -40,6 +40,21 @@ COLUMN_TYPES: dict[str, T.DataType] = {
     "item_retail_price": T.DoubleType(),
 }
 
+# Stored columns of the seven billing tables, in order.
+TABLE_COLUMNS: dict[str, list[str]] = {
+    "accounts": ["account_id", "company_name", "company_address", "contact_person",
+                 "contact_phone", "gender", "joining_date"],
+    "skus": ["item_id", "item_name", "item_description", "item_cost_price", "item_retail_price"],
+    "invoices": ["invoice_id", "account_id", "date_issued"],
+    "invoice_line_items": ["invoice_id", "item_id", "quantity"],
+    "invoice_changes": ["lsn", "op", "invoice_id", "account_id", "date_issued", "changed_at",
+                        "received_at"],
+    "account_changes": ["lsn", "op", "account_id", "company_name", "company_address",
+                        "contact_person", "contact_phone", "gender", "joining_date", "changed_at",
+                        "received_at"],
+    "inbound_files": ["file_name", "table_name", "body", "landed_at"],
+}
+
 ACCOUNT_DETAILS = ["company_name", "company_address", "contact_person", "contact_phone",
                    "gender", "joining_date"]
 
