@@ -18,11 +18,12 @@ from billflow.functions import as_of_date
 from billflow.operators import changes, purchases, quality, receivables, sketches
 from billflow.plans import snapshots
 from billflow.session import run_folder
-from billflow.sources import sinks
+from billflow.sources import inbound, sinks
 from billflow.sources.tables import (
     ACCOUNT_CHANGES,
     ACCOUNTS,
     BILLING_TABLES,
+    INBOUND_FILES,
     INVOICE_CHANGES,
     INVOICES,
     LINES,
@@ -314,3 +315,30 @@ def purchase_lines_table(spark: SparkSession, folder: str) -> DataFrame:
     snapshots.store_named_table(purchases.purchase_lines(*_four(spark, folder)),
                                 run_folder(spark, "purchase_lines"), "purchase_lines")
     return spark.table("purchase_lines")
+
+
+# Landed raw files --------------------------------------------------------------
+
+def inbound_csv_parse(spark: SparkSession, folder: str) -> DataFrame:
+    return inbound.parse_inbound(read_table(spark, folder, INBOUND_FILES))
+
+
+def csv_inferred_schema(spark: SparkSession, folder: str) -> DataFrame:
+    return inbound.infer_column_types(read_table(spark, folder, INBOUND_FILES))
+
+
+def inbound_file_validation(spark: SparkSession, folder: str) -> DataFrame:
+    return inbound.validate_files(read_table(spark, folder, INBOUND_FILES)).select(
+        "file_name", "table_name", "missing_columns", "extra_columns", "records", "malformed",
+        "status")
+
+
+def inbound_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Loads clean landed records into typed tables and returns the quarantine as stored."""
+    paths = inbound.load_clean_records(read_table(spark, folder, INBOUND_FILES),
+                                       run_folder(spark, "inbound_quarantine"))
+    return spark.read.parquet(paths["quarantine"]).select("file_name", "record_no", "reason", "fields")
+
+
+def schema_evolution_union(spark: SparkSession, folder: str) -> DataFrame:
+    return inbound.union_by_header(read_table(spark, folder, INBOUND_FILES), "invoice_line_items")
