@@ -14,7 +14,8 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from billflow.functions import as_of_date
+from billflow import functions
+from billflow.functions import as_of_date, parse_issue_date
 from billflow.operators import changes, purchases, quality, receivables, sketches
 from billflow.plans import snapshots
 from billflow.session import run_folder
@@ -342,3 +343,88 @@ def inbound_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 
 def schema_evolution_union(spark: SparkSession, folder: str) -> DataFrame:
     return inbound.union_by_header(read_table(spark, folder, INBOUND_FILES), "invoice_line_items")
+
+
+# Building blocks of the reports --------------------------------------------------
+
+def csv_sink(spark: SparkSession, folder: str) -> DataFrame:
+    """Accounts written as one headered CSV file and read back with their types."""
+    accounts = read_table(spark, folder, ACCOUNTS)
+    path = f"{run_folder(spark, 'csv_sink')}/csv/accounts"
+    sinks.write_csv(accounts, path)
+    return sinks.read_csv_as(spark, path, accounts.schema)
+
+
+def parquet_sink(spark: SparkSession, folder: str) -> DataFrame:
+    """Accounts written as Parquet and read back."""
+    path = f"{run_folder(spark, 'parquet_sink')}/parquet/accounts"
+    sinks.write_parquet(read_table(spark, folder, ACCOUNTS), path)
+    return spark.read.parquet(path)
+
+
+def derive_column(spark: SparkSession, folder: str) -> DataFrame:
+    """Invoices with a derived parsed issue date column appended."""
+    return read_table(spark, folder, INVOICES).withColumn("issued", parse_issue_date("date_issued"))
+
+
+def drop_column(spark: SparkSession, folder: str) -> DataFrame:
+    """Accounts without their multi-line address column."""
+    return read_table(spark, folder, ACCOUNTS).drop("company_address")
+
+
+def rename_column(spark: SparkSession, folder: str) -> DataFrame:
+    """Invoices with the raw issue date renamed, as the typed load stores it."""
+    return read_table(spark, folder, INVOICES).withColumnsRenamed({"date_issued": "raw_date_issued"})
+
+
+def late_flag(spark: SparkSession, folder: str) -> DataFrame:
+    return aged_invoices(spark, folder).select("invoice_id", "days_since_issued", "is_late")
+
+
+def cast_date(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, INVOICES).select(
+        "invoice_id", "date_issued", parse_issue_date("date_issued").alias("issue_date"))
+
+
+def as_of(spark: SparkSession, folder: str) -> DataFrame:
+    """Each invoice with the run's ageing date, fixed once for the whole run."""
+    return read_table(spark, folder, INVOICES).select("invoice_id", F.lit(as_of_date(spark)).alias("as_of"))
+
+
+def invoice_age(spark: SparkSession, folder: str) -> DataFrame:
+    return aged_invoices(spark, folder).select("invoice_id", "date_issued", "days_since_issued")
+
+
+def flatten_newlines(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, ACCOUNTS).select(
+        "account_id", functions.flatten_newlines("company_address").alias("company_address"))
+
+
+def clean_address(spark: SparkSession, folder: str) -> DataFrame:
+    return receivables.clean_address(read_table(spark, folder, ACCOUNTS))
+
+
+def join_lines_skus(spark: SparkSession, folder: str) -> DataFrame:
+    return purchases.enrich_lines(read_table(spark, folder, LINES), read_table(spark, folder, SKUS))
+
+
+def join_summary_accounts(spark: SparkSession, folder: str) -> DataFrame:
+    return late_payment(spark, folder)
+
+
+def late_invoice_count(spark: SparkSession, folder: str) -> DataFrame:
+    return receivables.late_summary(aged_invoices(spark, folder)).select("account_id", "total_late_invoices")
+
+
+def invoice_age_total(spark: SparkSession, folder: str) -> DataFrame:
+    return receivables.late_summary(aged_invoices(spark, folder)).select("account_id", "total_days_since_issue")
+
+
+def distinct_products(spark: SparkSession, folder: str) -> DataFrame:
+    """Per account, the sorted array of distinct product names it bought."""
+    return purchases.product_name_sets(*_four(spark, folder))
+
+
+def join_names(spark: SparkSession, folder: str) -> DataFrame:
+    sets = purchases.product_name_sets(*_four(spark, folder))
+    return sets.select("account_id", functions.join_names("sku_types").alias("sku_types_purchased"))
