@@ -20,6 +20,9 @@ from billflow.operators import changes, purchases, quality, receivables, sketche
 from billflow.plans import snapshots
 from billflow.session import run_folder
 from billflow.sources import inbound, sinks
+from billflow.streaming import changefeed
+from billflow.streaming import reports as stream_reports
+from billflow.streaming.common import read_version, run_until_caught_up, table_stream
 from billflow.sources.tables import (
     ACCOUNT_CHANGES,
     ACCOUNTS,
@@ -209,10 +212,6 @@ def typed_invoice_load(spark: SparkSession, folder: str) -> DataFrame:
 AS_OF_INSTANT = _dt.datetime(2024, 6, 30, tzinfo=_dt.timezone.utc)
 
 
-def dedup_change_feed(spark: SparkSession, folder: str) -> DataFrame:
-    return changes.distinct_events(read_table(spark, folder, INVOICE_CHANGES))
-
-
 def apply_invoice_changes(spark: SparkSession, folder: str) -> DataFrame:
     """The merged invoices table, written and read back; re-applying changes nothing."""
     merged = changes.apply_invoice_changes(read_table(spark, folder, INVOICES),
@@ -428,3 +427,73 @@ def distinct_products(spark: SparkSession, folder: str) -> DataFrame:
 def join_names(spark: SparkSession, folder: str) -> DataFrame:
     sets = purchases.product_name_sets(*_four(spark, folder))
     return sets.select("account_id", functions.join_names("sku_types").alias("sku_types_purchased"))
+
+
+# Streams ---------------------------------------------------------------------------
+# Each job streams the table once to the end (availableNow) with a fresh
+# checkpoint, then reads back what the stream published.
+
+def stream_line_enrichment(spark: SparkSession, folder: str) -> DataFrame:
+    run = run_folder(spark, "stream_line_enrichment")
+    query = stream_reports.enrich_line_stream(
+        table_stream(spark, folder, LINES), read_table(spark, folder, SKUS),
+        f"{run}/enriched_lines", f"{run}/checkpoint")
+    run_until_caught_up(query)
+    return spark.read.parquet(f"{run}/enriched_lines").select(*stream_reports.ENRICHED_COLUMNS)
+
+
+def stream_invoice_totals(spark: SparkSession, folder: str) -> DataFrame:
+    run = run_folder(spark, "stream_invoice_totals")
+    query = stream_reports.invoice_totals_stream(
+        table_stream(spark, folder, LINES), read_table(spark, folder, SKUS),
+        f"{run}/invoice_totals", f"{run}/checkpoint")
+    run_until_caught_up(query)
+    return read_version(spark, f"{run}/invoice_totals")
+
+
+def stream_product_mix(spark: SparkSession, folder: str) -> DataFrame:
+    run = run_folder(spark, "stream_product_mix")
+    query = stream_reports.product_mix_stream(
+        table_stream(spark, folder, LINES), read_table(spark, folder, SKUS),
+        read_table(spark, folder, INVOICES), read_table(spark, folder, ACCOUNTS),
+        f"{run}/product_mix", f"{run}/checkpoint")
+    run_until_caught_up(query)
+    return read_version(spark, f"{run}/product_mix")
+
+
+def incremental_late_payment(spark: SparkSession, folder: str) -> DataFrame:
+    run = run_folder(spark, "incremental_late_payment")
+    query = stream_reports.late_payment_stream(
+        table_stream(spark, folder, INVOICES), read_table(spark, folder, ACCOUNTS),
+        as_of_date(spark), f"{run}/invoice_counts", f"{run}/late_payment", f"{run}/checkpoint")
+    run_until_caught_up(query)
+    return read_version(spark, f"{run}/late_payment")
+
+
+def change_rate_by_hour(spark: SparkSession, folder: str) -> DataFrame:
+    run = run_folder(spark, "change_rate_by_hour")
+    query = stream_reports.change_rate_stream(
+        table_stream(spark, folder, INVOICE_CHANGES), f"{run}/change_rate", f"{run}/checkpoint")
+    run_until_caught_up(query)
+    return read_version(spark, f"{run}/change_rate")
+
+
+def dedup_change_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """Each committed invoice change once, emitted by a stream over the feed."""
+    run = run_folder(spark, "dedup_change_feed")
+    feed = table_stream(spark, folder, INVOICE_CHANGES)
+    query = changefeed.dedup_stream(feed, f"{run}/events", f"{run}/checkpoint")
+    run_until_caught_up(query)
+    return changefeed.read_deduplicated(spark, f"{run}/events", feed.columns)
+
+
+def stream_invoice_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    run = run_folder(spark, "stream_invoice_upsert")
+    base = read_table(spark, folder, INVOICES)
+    query = changefeed.upsert_stream(base, table_stream(spark, folder, INVOICE_CHANGES),
+                                     f"{run}/invoices_state", f"{run}/checkpoint")
+    run_until_caught_up(query)
+    state = read_version(spark, f"{run}/invoices_state")
+    if state is None:
+        return base.dropDuplicates(["invoice_id"]).select("invoice_id", *changes.INVOICE_VALUES)
+    return changefeed.live_rows(state)

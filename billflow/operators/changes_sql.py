@@ -52,3 +52,11 @@ SELECT '{feed}' AS feed, CAST(changed_at AT TIME ZONE 'UTC' AS DATE) AS day, cou
          AS max_delay_seconds
 FROM (SELECT DISTINCT ON (lsn) * FROM {feed} ORDER BY lsn, received_at)
 GROUP BY 1, 2""" for feed in ("invoice_changes", "account_changes"))
+
+CHANGE_RATE_BY_HOUR_SQL = """
+SELECT time_bucket(INTERVAL 1 HOUR, changed_at) AS window_start,
+       time_bucket(INTERVAL 1 HOUR, changed_at) + INTERVAL 1 HOUR AS window_end,
+       op, count(*) AS events
+FROM (SELECT DISTINCT ON (lsn) * FROM invoice_changes ORDER BY lsn, received_at)
+GROUP BY 1, 2, 3
+"""

@@ -103,3 +103,9 @@ FROM inv LEFT JOIN ln ON ln.invoice_id = inv.invoice_id
 WHERE inv.month IS NOT NULL
 GROUP BY inv.account_id, inv.month
 """
+
+ENRICHED_LINES_SQL = """
+SELECT l.invoice_id, l.item_id, l.quantity, s.item_name, s.item_description, s.item_cost_price,
+       s.item_retail_price
+FROM invoice_line_items l JOIN skus s ON s.item_id = l.item_id
+"""
