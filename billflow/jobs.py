@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from billflow import functions
 from billflow.functions import as_of_date, parse_issue_date
-from billflow.operators import changes, purchases, quality, receivables, sketches
+from billflow.operators import changes, clusters, purchases, quality, receivables, sketches
 from billflow.plans import snapshots
 from billflow.session import run_folder
 from billflow.sources import inbound, sinks
@@ -497,3 +497,7 @@ def stream_invoice_upsert(spark: SparkSession, folder: str) -> DataFrame:
     if state is None:
         return base.dropDuplicates(["invoice_id"]).select("invoice_id", *changes.INVOICE_VALUES)
     return changefeed.live_rows(state)
+
+
+def shared_contact_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    return clusters.shared_contact_clusters(read_table(spark, folder, ACCOUNTS))

@@ -81,3 +81,17 @@ COLUMN_PROFILE_SQL = "\nUNION ALL\n".join(
     f"count(*) - count({c}) AS nulls, count(DISTINCT {c}) AS distinct_values FROM {t}"
     for t, cols in TABLE_COLUMNS.items() for c in cols
 )
+
+SHARED_CONTACT_CLUSTERS_SQL = r"""
+WITH RECURSIVE acc AS (
+  SELECT DISTINCT ON (account_id) account_id,
+         CASE WHEN length(regexp_replace(contact_phone, '[^0-9]', '', 'g')) >= 7
+              THEN regexp_replace(contact_phone, '[^0-9]', '', 'g') END AS pk,
+         nullif(trim(lower(regexp_replace(company_address, '[\s\x{0B}\x{85}\p{Z}]+', ' ', 'g')), ' '), '') AS ak
+  FROM accounts),
+e AS (SELECT a.account_id AS x, b.account_id AS y FROM acc a JOIN acc b
+      ON (a.pk = b.pk OR a.ak = b.ak) AND a.account_id <> b.account_id),
+r(x, y) AS (SELECT x, y FROM e UNION SELECT r.x, e.y FROM r JOIN e ON r.y = e.x)
+SELECT x AS account_id, least(x, min(y)) AS cluster_id, count(DISTINCT y) AS cluster_size
+FROM r GROUP BY x
+"""
