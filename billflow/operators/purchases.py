@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from billflow.functions import join_names, parse_issue_date
+from billflow.functions import parse_issue_date
 
 # Exact type for one unit price (at most 9 decimals); sums widen it by 10 digits.
 PRICE_DECIMAL = "decimal(20,9)"
@@ -85,7 +85,7 @@ def product_mix(lines: DataFrame, skus: DataFrame, invoices: DataFrame,
     joined line are absent.
     """
     return product_name_sets(lines, skus, invoices, accounts).select(
-        "account_id", "company_name", join_names("sku_types").alias("sku_types_purchased"))
+        "account_id", "company_name", F.array_join("sku_types", ",").alias("sku_types_purchased"))
 
 
 def invoice_totals_exact(lines: DataFrame, skus: DataFrame, weighted: bool = False) -> DataFrame:
