@@ -95,3 +95,7 @@ r(x, y) AS (SELECT x, y FROM e UNION SELECT r.x, e.y FROM r JOIN e ON r.y = e.x)
 SELECT x AS account_id, least(x, min(y)) AS cluster_id, count(DISTINCT y) AS cluster_size
 FROM r GROUP BY x
 """
+
+REQUIRED_COLUMNS_CHECK_SQL = """
+SELECT CAST(NULL AS VARCHAR) AS table_name, CAST(NULL AS VARCHAR) AS column_name WHERE false
+"""

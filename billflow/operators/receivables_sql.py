@@ -10,13 +10,32 @@ from billflow.functions.dates_sql import day_first_sql, issue_date_sql
 
 _ISSUED = issue_date_sql("date_issued")
 
-AGED_INVOICES_SQL = f"""
+
+def aged_invoices_sql(as_of: str = "current_date") -> str:
+    return f"""
 SELECT invoice_id, account_id, d AS date_issued,
-       CAST(date_diff('day', d, current_date) AS INTEGER) AS days_since_issued,
-       CASE WHEN date_diff('day', d, current_date) > 30 THEN 1 ELSE 0 END AS is_late
+       CAST(date_diff('day', d, {as_of}) AS INTEGER) AS days_since_issued,
+       CASE WHEN date_diff('day', d, {as_of}) > 30 THEN 1 ELSE 0 END AS is_late
 FROM (SELECT invoice_id, account_id, {_ISSUED} AS d FROM invoices)
 """
 
+
+def late_payment_sql(as_of: str = "current_date") -> str:
+    return f"""
+SELECT s.account_id, total_late_invoices, total_days_since_issue,
+       company_name, contact_person, contact_phone, gender, joining_date,
+       regexp_replace(company_address, '[\\r\\n]+', ' ', 'g') AS company_address
+FROM (SELECT account_id,
+             CAST(sum(is_late) AS BIGINT) AS total_late_invoices,
+             CAST(sum(days_since_issued) AS BIGINT) AS total_days_since_issue
+      FROM ({aged_invoices_sql(as_of)}) GROUP BY account_id) s
+JOIN accounts a ON a.account_id = s.account_id
+"""
+
+
+AGED_INVOICES_SQL = aged_invoices_sql()
+LATE_PAYMENT_SQL = late_payment_sql()
+
 _SUMMARY = f"""
 SELECT account_id,
        CAST(sum(is_late) AS BIGINT) AS total_late_invoices,
@@ -24,13 +43,6 @@ SELECT account_id,
 FROM ({AGED_INVOICES_SQL}) GROUP BY account_id
 """
 
-LATE_PAYMENT_SQL = f"""
-SELECT s.account_id, total_late_invoices, total_days_since_issue,
-       company_name, contact_person, contact_phone, gender, joining_date,
-       regexp_replace(company_address, '[\\r\\n]+', ' ', 'g') AS company_address
-FROM ({_SUMMARY}) s JOIN accounts a ON a.account_id = s.account_id
-"""
-
 OVERDUE_INVOICES_SQL = f"""
 SELECT i.invoice_id, i.account_id, i.date_issued AS issue_date, i.days_since_issued,
        a.company_name, a.contact_person, a.contact_phone
@@ -130,3 +142,21 @@ ACCOUNTS_WITHOUT_INVOICES_SQL = """
 SELECT DISTINCT ON (account_id) account_id, company_name FROM accounts
 WHERE account_id NOT IN (SELECT account_id FROM invoices WHERE account_id IS NOT NULL)
 """
+
+_PUBLISHED = late_payment_sql("DATE '2024-06-30'")
+_TEXT = ["company_name", "contact_person", "contact_phone", "gender", "joining_date", "company_address"]
+
+PUBLISH_REPORT_SQL = (
+    f"SELECT 'csv' AS format, account_id, total_late_invoices, total_days_since_issue, "
+    + ", ".join(f"nullif({c}, '') AS {c}" for c in _TEXT)
+    + f" FROM ({_PUBLISHED})\nUNION ALL\nSELECT 'parquet' AS format, * FROM ({_PUBLISHED})"
+)
+
+LATE_PAYMENT_SNAPSHOT_SQL = "\nUNION ALL\n".join(
+    f"SELECT DATE '{d}' AS snapshot_date, * FROM ({late_payment_sql(f"DATE '{d}'")})"
+    for d in ("2023-12-31", "2024-06-30", "2024-12-31")
+)
+
+PARTITIONED_AGING_WRITE_SQL = f"""
+SELECT strftime({_ISSUED}, '%Y-%m') AS issue_month, count(*) AS rows FROM invoices GROUP BY 1
+"""

@@ -64,6 +64,10 @@ CASES = {
     "stream_line_enrichment": (jobs.stream_line_enrichment, purchases_sql.ENRICHED_LINES_SQL),
     "incremental_late_payment": (jobs.incremental_late_payment, receivables_sql.LATE_PAYMENT_SQL),
     "stream_invoice_upsert": (jobs.stream_invoice_upsert, changes_sql.APPLY_INVOICE_CHANGES_SQL),
+    "publish_report": (jobs.publish_report, receivables_sql.PUBLISH_REPORT_SQL),
+    "late_payment_snapshot": (jobs.late_payment_snapshot, receivables_sql.LATE_PAYMENT_SNAPSHOT_SQL),
+    "partitioned_aging_write": (jobs.partitioned_aging_write, receivables_sql.PARTITIONED_AGING_WRITE_SQL),
+    "required_columns_check": (jobs.required_columns_check, quality_sql.REQUIRED_COLUMNS_CHECK_SQL),
 }
 
 
