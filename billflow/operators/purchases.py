@@ -159,9 +159,12 @@ def sku_popularity(lines: DataFrame, skus: DataFrame, invoices: DataFrame,
             F.coalesce(F.sum(F.col("units") * F.col("copies")), F.lit(0)).cast("bigint").alias("units"),
         )
     )
-    order = Window.orderBy(F.col("accounts").desc())
-    return stats.select("item_name", "accounts", "lines", "units",
-                        F.dense_rank().over(order).cast("int").alias("rank"))
+    # Dense rank needs one global order, but only over the distinct account
+    # counts (at most the number of accounts), not over every product name.
+    levels = stats.select("accounts").distinct()
+    ranks = levels.select("accounts", F.dense_rank().over(
+        Window.orderBy(F.col("accounts").desc())).cast("int").alias("rank"))
+    return stats.join(ranks, "accounts").select("item_name", "accounts", "lines", "units", "rank")
 
 
 def top_products_per_account(lines: DataFrame, skus: DataFrame, invoices: DataFrame,
