@@ -1,7 +1,7 @@
 """The issue-date and day-first readings written as DuckDB SQL expressions.
 
 They state the same rules as :mod:`billflow.functions.dates` and are used by
-the reference SQL that tests compare the Spark reports with.
+the expected-result SQL that tests compare the Spark reports with.
 """
 
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the change-feed operators."""
+"""Expected-result SQL (DuckDB) for the change-feed operators."""
 
 from billflow.operators.receivables_sql import LATE_PAYMENT_SQL
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the purchase reports, over views named after the tables."""
+"""Expected-result SQL (DuckDB) for the purchase reports, over views named after the tables."""
 
 from billflow.functions.dates_sql import issue_date_sql
 

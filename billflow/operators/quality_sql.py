@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the data-quality reports."""
+"""Expected-result SQL (DuckDB) for the data-quality reports."""
 
 from billflow.functions.dates_sql import day_first_sql, issue_date_sql, trimmed_sql
 from billflow.sources.tables import TABLE_COLUMNS

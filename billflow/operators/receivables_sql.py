@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the receivables reports.
+"""Expected-result SQL (DuckDB) for the receivables reports.
 
 Each constant states what one report returns, over views named after the
 billing tables; tests run it next to the Spark operator and compare rows.

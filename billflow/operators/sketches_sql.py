@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the exact parts of the sketch and preview reports."""
+"""Expected-result SQL (DuckDB) for the exact parts of the sketch and preview reports."""
 
 HEAVY_HITTER_SKUS_SQL = """
 SELECT item_id, count(*) AS est_lines FROM invoice_line_items

@@ -1,4 +1,4 @@
-"""The billing data model: table contracts and readers.
+"""The billing data model: table schemas, required columns and readers.
 
 Four extract tables carry the reports (accounts, invoices, invoice lines and
 products); two change feeds update invoices and accounts; raw CSV files land in

@@ -1,4 +1,4 @@
-"""Every report with reference SQL returns the same rows as DuckDB over the same tables."""
+"""Every report with expected-result SQL returns the same rows as DuckDB over the same tables."""
 
 import math
 from collections import Counter
@@ -96,7 +96,7 @@ def duck(folder):
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, folder, duck, name):
+def test_matches_duckdb_sql(spark, folder, duck, name):
     job, sql = CASES[name]
     df = job(spark, folder)
     got = Counter(tuple(_norm(x) for x in r) for r in df.collect())

@@ -1,4 +1,4 @@
-"""CSV and Parquet sinks, the column contract, and CSV loading by header name."""
+"""CSV and Parquet sinks, the required-column check, and CSV loading by header name."""
 
 import os
 
