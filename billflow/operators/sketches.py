@@ -13,20 +13,28 @@ from billflow.operators.purchases import _line_names, invoice_totals
 
 
 def approx_distinct_products(lines: DataFrame, skus: DataFrame, invoices: DataFrame,
-                             accounts: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct product names per (account_id, company_name).
-
-    HyperLogLog++ with relative standard deviation ``rsd``; small counts are
-    exact in its sparse form. Accounts whose names are all null are absent.
+                             accounts: DataFrame, method: str = "exact",
+                             rsd: float = 0.01) -> DataFrame:
+    """Distinct product names per (account_id, company_name), exact or estimated.
+
+    ``method="exact"`` (the default) counts distinct (account, name) pairs after
+    a partial aggregation; it meets any error bound and costs one shuffle of
+    distinct pairs. ``method="hll"`` uses HyperLogLog++ with relative standard
+    deviation ``rsd``: constant memory per account, but Spark's dense registers
+    can undercount small sets by a collision or two. Accounts whose names are
+    all null are absent either way.
     """
-    estimates = (
-        _line_names(lines, skus, invoices)
-        .groupBy("account_id")
-        .agg(F.approx_count_distinct("item_name", rsd).alias("approx_names"))
-        .where(F.col("approx_names") > 0)
-    )
-    names = accounts.select("account_id", "company_name").distinct()
-    return estimates.join(names, "account_id").select("account_id", "company_name", "approx_names")
+    names = _line_names(lines, skus, invoices).where(F.col("item_name").isNotNull())
+    if method == "exact":
+        estimates = names.distinct().groupBy("account_id").agg(F.count("*").alias("approx_names"))
+    elif method == "hll":
+        estimates = names.groupBy("account_id").agg(
+            F.approx_count_distinct("item_name", rsd).alias("approx_names"))
+    else:
+        raise ValueError(f"unknown method {method!r}; use 'exact' or 'hll'")
+    accounts_once = accounts.select("account_id", "company_name").distinct()
+    return estimates.join(accounts_once, "account_id").select(
+        "account_id", "company_name", "approx_names")
 
 
 def invoice_cost_quantiles(lines: DataFrame, skus: DataFrame,

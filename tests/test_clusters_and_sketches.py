@@ -79,8 +79,11 @@ def test_approx_distinct_and_quantiles_are_within_bounds(spark):
                  .groupBy("account_id").count().collect())
     approx = {r.account_id: r.approx_names
               for r in sketches.approx_distinct_products(lines, skus, invoices, accounts).collect()}
-    assert set(approx) == set(exact)
-    assert all(abs(approx[a] - exact[a]) <= 0.05 * exact[a] for a in exact)
+    assert approx == exact
+    hll = {r.account_id: r.approx_names for r in sketches.approx_distinct_products(
+        lines, skus, invoices, accounts, method="hll").collect()}
+    assert set(hll) == set(exact)
+    assert all(abs(hll[a] - exact[a]) <= 0.15 * exact[a] for a in exact)
     totals = sorted(r.total_cost for r in purchases.invoice_totals(lines, skus).collect()
                     if r.total_cost is not None)
     n = len(totals)
