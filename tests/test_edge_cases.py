@@ -153,3 +153,17 @@ def test_late_payment_plan_reads_no_lines_or_products(tables):
     accounts, invoices, skus, lines = tables
     report = receivables.late_payment(accounts, invoices, AS_OF)
     assert "item_id" not in report._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_building_reports_starts_no_job(spark, tables):
+    accounts, invoices, skus, lines = tables
+    sc = spark.sparkContext
+    sc.setJobGroup("build-only", "building reports without running them")
+    try:
+        receivables.late_payment(accounts, invoices, AS_OF)
+        purchases.product_mix(lines, skus, invoices, accounts)
+        purchases.invoice_totals(lines, skus)
+        receivables.late_payment_series(accounts, invoices)
+    finally:
+        sc.setLocalProperty("spark.jobGroup.id", None)
+    assert list(sc.statusTracker().getJobIdsForGroup("build-only")) == []
