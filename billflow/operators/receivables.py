@@ -185,10 +185,14 @@ def late_payment_series(accounts: DataFrame, invoices: DataFrame,
         .agg(F.count("*").alias("n"))
         .join(known, "account_id", "left_semi")
     )
-    invoices_by_month = per_account.groupBy("month_end").agg(F.sum("n").alias("n"))
-    accounts_by_month = (
-        per_account.groupBy("account_id").agg(F.min("month_end").alias("month_end"))
-        .groupBy("month_end").agg(F.count("*").alias("a"))
+    # An account starts counting at its earliest late month end; one window over
+    # its (at most one per month) rows marks it, so a single aggregation per
+    # month end yields both series.
+    first_month = F.min("month_end").over(Window.partitionBy("account_id"))
+    by_month = (
+        per_account.withColumn("first", F.col("month_end") == first_month)
+        .groupBy("month_end")
+        .agg(F.sum("n").alias("n"), F.count(F.when(F.col("first"), 1)).alias("a"))
     )
     months = invoices.sparkSession.range(1).select(
         F.explode(F.sequence(start, end, F.expr("INTERVAL 1 MONTH"))).alias("month_start")
@@ -196,8 +200,7 @@ def late_payment_series(accounts: DataFrame, invoices: DataFrame,
     calendar = months.select(F.last_day(F.trunc("month_start", "month")).alias("month_end"))
     running = Window.orderBy("month_end").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
-        calendar.join(invoices_by_month, "month_end", "left")
-        .join(accounts_by_month, "month_end", "left")
+        calendar.join(by_month, "month_end", "left")
         .select(
             F.col("month_end").alias("as_of"),
             F.sum(F.coalesce("n", F.lit(0))).over(running).cast("bigint").alias("late_invoices"),
