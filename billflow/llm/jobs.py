@@ -7,12 +7,17 @@ the environment variable TOKENIZER_DIR names.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from billflow.llm.decontaminate import contained_items
 from billflow.llm.neardup import near_duplicates
 from billflow.llm.substrings import remove_repeats
+from billflow.llm.token_counts import count_tokens
+from billflow.llm.token_files import read_token_files, write_token_files
+from billflow.session import run_folder
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -33,3 +38,20 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """How many words each document loses to earlier documents, and a digest of what it keeps."""
     kept = remove_repeats(table(spark, folder, "documents"))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
+
+
+def tokenizer_file(name: str) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Bytes and sentencepiece tokens of each document, and whether it exceeds 4,096 tokens."""
+    return count_tokens(table(spark, folder, "documents"), tokenizer_file("piece_bpe_32k.model"))
+
+
+def document_token_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all documents as compressed token ids, read them back, and digest each document's ids."""
+    files = run_folder(spark, "token_files")
+    write_token_files(table(spark, folder, "documents"), files, tokenizer_file("byte_bpe_50k.json"), end_id=2)
+    return read_token_files(spark, files).select(
+        "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
