@@ -12,6 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from billflow.llm.byte_bpe import decode, encode, read_ranks
 from billflow.llm.decontaminate import contained_items
 from billflow.llm.neardup import near_duplicates
 from billflow.llm.substrings import remove_repeats
@@ -55,3 +56,12 @@ def document_token_files(spark: SparkSession, folder: str) -> DataFrame:
     write_token_files(table(spark, folder, "documents"), files, tokenizer_file("byte_bpe_50k.json"), end_id=2)
     return read_token_files(spark, files).select(
         "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+
+
+def document_byte_bpe(spark: SparkSession, folder: str) -> DataFrame:
+    """Encode each document by ranked merges of its bytes, decode it again, and digest both."""
+    ranks = read_ranks(tokenizer_file("byte_bpe_50k.tiktoken"))
+    return encode(table(spark, folder, "documents"), ranks).select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " ").cast("binary"), 256).alias("ids_sha256"),
+        F.sha2(decode("ids", ranks), 256).alias("decoded_sha256"))
