@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from billflow.llm.byte_bpe import decode, encode, read_ranks
 from billflow.llm.decontaminate import contained_items
 from billflow.llm.neardup import near_duplicates
+from billflow.llm.secret_scan import find_secrets, spans_text
 from billflow.llm.substrings import remove_repeats
 from billflow.llm.token_counts import count_tokens
 from billflow.llm.token_files import read_token_files, write_token_files
@@ -65,3 +66,13 @@ def document_byte_bpe(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " ").cast("binary"), 256).alias("ids_sha256"),
         F.sha2(decode("ids", ranks), 256).alias("decoded_sha256"))
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets of each document: counts and a digest of the three basic kinds, and all spans."""
+    basic = F.filter("spans", lambda s: s["kind"].isin("assign", "access", "hex"))
+    counts = [F.size(F.filter(F.col("spans")["kind"], lambda k: k.isin(kind))).cast("long").alias(f"n_{kind}")
+              for kind in ("assign", "access", "hex")]
+    return find_secrets(table(spark, folder, "documents")).select(
+        "doc_id", *counts, F.sha2(spans_text(basic).cast("binary"), 256).alias("base_sha256"),
+        spans_text(F.col("spans")).alias("spans"))
