@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from billflow.llm.byte_bpe import decode, encode, read_ranks
 from billflow.llm.decontaminate import contained_items
 from billflow.llm.neardup import near_duplicates
+from billflow.llm.neighbours import nearest_neighbours
 from billflow.llm.secret_scan import find_secrets, spans_text
 from billflow.llm.substrings import remove_repeats
 from billflow.llm.token_counts import count_tokens
@@ -76,3 +77,9 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     return find_secrets(table(spark, folder, "documents")).select(
         "doc_id", *counts, F.sha2(spans_text(basic).cast("binary"), 256).alias("base_sha256"),
         spans_text(F.col("spans")).alias("spans"))
+
+
+def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth embedding, searched among all embeddings."""
+    vectors = table(spark, folder, "embeddings")
+    return nearest_neighbours(vectors, vectors.where(F.col("vec_id") % 20 == 0), k=20)
