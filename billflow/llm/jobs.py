@@ -16,10 +16,12 @@ from billflow.llm.byte_bpe import decode, encode, read_ranks
 from billflow.llm.decontaminate import contained_items
 from billflow.llm.neardup import near_duplicates
 from billflow.llm.neighbours import nearest_neighbours
+from billflow.llm.quality import QualityModel, fit_quality, grade_documents
 from billflow.llm.secret_scan import find_secrets, spans_text
 from billflow.llm.substrings import remove_repeats
 from billflow.llm.token_counts import count_tokens
 from billflow.llm.token_files import read_token_files, write_token_files
+from billflow.llm.toxicity import fit_toxicity, score_toxicity
 from billflow.session import run_folder
 
 
@@ -83,3 +85,25 @@ def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth embedding, searched among all embeddings."""
     vectors = table(spark, folder, "embeddings")
     return nearest_neighbours(vectors, vectors.where(F.col("vec_id") % 20 == 0), k=20)
+
+
+def quality_model(documents: DataFrame, labels: DataFrame) -> QualityModel:
+    """Grades from labels: 0 for unreadable texts, 1 for readable but toxic ones, 2 for good ones."""
+    grade = F.when(F.col("quality") == 0, 0).when(F.col("toxic") == 1, 1).when(F.col("quality") == 1, 2)
+    return fit_quality(documents, labels.select("doc_id", grade.alias("grade")))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's expected grade, and whether it is likely to be readable."""
+    documents = table(spark, folder, "documents")
+    graded = grade_documents(documents, quality_model(documents, table(spark, folder, "labels")))
+    return graded.withColumn("kept", F.col("tail") >= 0.5)
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's toxicity, by a model that never saw a third of the labels."""
+    documents = table(spark, folder, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    model = fit_toxicity(documents, table(spark, folder, "labels").where(~held_out))
+    return score_toxicity(documents, model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
