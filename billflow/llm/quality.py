@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from billflow.llm.words import Remembered, map_rows
+from billflow.llm.words import Remembered, id_and_text, map_rows
 
 BUCKETS = 1 << 12
 REPEATS = BUCKETS  # the feature behind the buckets
@@ -101,8 +101,8 @@ def fit_quality(docs: DataFrame, ratings: DataFrame, sample: int = 6000, id_col:
     """
     drawn = (ratings.select(F.col(id_col).alias("rated"), F.col(grade_col).cast("int").alias("grade"))
              .where("grade >= 0").orderBy(F.xxhash64("rated"), "rated").limit(sample))
-    rows = docs.join(F.broadcast(drawn), F.col(id_col) == F.col("rated"))
-    table = map_rows(rows.select(F.col("rated").cast("long").alias("id"), "grade", F.col(text_col).cast("binary").alias("text")),
+    rows = id_and_text(docs, id_col, text_col).join(F.broadcast(drawn), F.col("id") == F.col("rated"))
+    table = map_rows(rows.select("id", "grade", "text"),
                      lambda c: {"id": c["id"], "grade": c["grade"],
                                 "means": [feature_means(t).tobytes() for t in c["text"].to_pylist()]},
                      "id long, grade int, means binary").toArrow().sort_by("id")

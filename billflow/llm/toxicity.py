@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from billflow.llm.words import REMEMBERED, map_rows, mixed, run_hashes
 
 BUCKETS = 1 << 18
-SIZE = 4
+SIZE = 2
 #: A text's mean is taken times this much, since few of its words tell.
 SCALE = 100.0
 #: Lengths of n-grams, in UTF-8 bytes with a mark at both ends of the word.
@@ -106,8 +106,8 @@ def mean_weights(text: bytes) -> tuple[np.ndarray, np.ndarray]:
     return buckets, np.bincount(place, np.repeat(1 / (counts * len(own)), counts))
 
 
-def train(buckets: list[np.ndarray], values: list[np.ndarray], toxic: np.ndarray, steps: int = 50,
-          rate: float = 0.1, seed: int = 1) -> ToxicityModel:
+def train(buckets: list[np.ndarray], values: list[np.ndarray], toxic: np.ndarray, steps: int = 150,
+          rate: float = 0.03, seed: int = 1) -> ToxicityModel:
     """Fit vectors and softmax to texts given as the weight of each bucket in their mean."""
     random = np.random.default_rng(seed)
     row = np.repeat(np.arange(len(buckets)), [len(b) for b in buckets])
@@ -156,7 +156,7 @@ def _lower(text_col: str):
     return F.lower(F.coalesce(F.col(text_col), F.lit(""))).cast("binary")
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, n_toxic: int = 800, n_clean: int = 2400, id_col: str = "doc_id",
+def fit_toxicity(docs: DataFrame, labels: DataFrame, n_toxic: int = 700, n_clean: int = 2100, id_col: str = "doc_id",
                  text_col: str = "text", label_col: str = "toxic") -> ToxicityModel:
     """Train on a sample of labelled documents: ``n_toxic`` with label 1 and ``n_clean`` with label 0 at most.
 
@@ -167,14 +167,15 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, n_toxic: int = 800, n_clean
     keyed = labels.select(F.col(id_col).alias("labelled"), F.col(label_col).cast("int").alias("toxic"))
     sample = [keyed.where(F.col("toxic") == label).orderBy(F.xxhash64("labelled"), "labelled").limit(n)
               for label, n in ((1, n_toxic), (0, n_clean))]
-    rows = docs.join(F.broadcast(sample[0].unionByName(sample[1])), F.col(id_col) == F.col("labelled"))
+    texts = docs.select(F.col(id_col).cast("long").alias("id"), _lower(text_col).alias("text"))
+    rows = texts.join(F.broadcast(sample[0].unionByName(sample[1])), F.col("id") == F.col("labelled"))
 
     def weigh(c: dict) -> dict:
         found = [mean_weights(t) for t in c["text"].to_pylist()]
         return {"id": c["id"], "toxic": c["toxic"], "buckets": [b.astype("<i4").tobytes() for b, _ in found],
                 "weights": [w.astype("<f4").tobytes() for _, w in found]}
 
-    table = map_rows(rows.select(F.col("labelled").cast("long").alias("id"), "toxic", _lower(text_col).alias("text")),
+    table = map_rows(rows.select("id", "toxic", "text"),
                      weigh, "id long, toxic int, buckets binary, weights binary").toArrow().sort_by("id")
     toxic = table["toxic"].to_numpy()
     if not 0 < toxic.sum() < len(toxic):
