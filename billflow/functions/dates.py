@@ -12,7 +12,6 @@ opt-in reading.
 from __future__ import annotations
 
 import datetime as _dt
-from zoneinfo import ZoneInfo
 
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
@@ -65,8 +64,7 @@ def as_of_date(spark: SparkSession, as_of: _dt.date | str | None = None) -> _dt.
     of a report, ages invoices against the same day.
     """
     if as_of is None:
-        zone = ZoneInfo(spark.conf.get("spark.sql.session.timeZone", "UTC"))
-        return _dt.datetime.now(zone).date()
+        return spark.sql("SELECT current_date()").collect()[0][0]
     if isinstance(as_of, str):
         return _dt.date.fromisoformat(as_of)
     if isinstance(as_of, _dt.datetime):

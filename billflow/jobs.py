@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from billflow import functions
 from billflow.functions import as_of_date, parse_issue_date
-from billflow.operators import changes, clusters, purchases, quality, receivables, sketches
+from billflow.operators import changes, clusters, payments, purchases, quality, receivables, sketches
 from billflow.plans import snapshots
 from billflow.session import run_folder
 from billflow.sources import inbound, sinks
@@ -31,6 +31,7 @@ from billflow.sources.tables import (
     INVOICE_CHANGES,
     INVOICES,
     LINES,
+    PAYMENTS,
     SKUS,
     read_billing_tables,
     read_table,
@@ -125,6 +126,24 @@ def purchase_lines(spark: SparkSession, folder: str) -> DataFrame:
     return purchases.purchase_lines(*_four(spark, folder))
 
 
+def product_mix_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Product names that accounts newly bought, or stopped buying, in 2024 compared with 2023."""
+    years = [(_dt.date(y, 1, 1), _dt.date(y, 12, 31)) for y in (2023, 2024)]
+    return purchases.product_mix_changes(*_four(spark, folder), *years)
+
+
+def payment_punctuality(spark: SparkSession, folder: str) -> DataFrame:
+    """How punctually accounts had paid their invoices by 30 June 2024."""
+    return payments.payment_punctuality(
+        read_table(spark, folder, INVOICES), read_table(spark, folder, ACCOUNTS),
+        read_table(spark, folder, PAYMENTS), _dt.date(2024, 6, 30))
+
+
+def unapplied_payments(spark: SparkSession, folder: str) -> DataFrame:
+    """Received payments that settle no invoice, for refund or correction."""
+    return payments.unapplied_payments(read_table(spark, folder, PAYMENTS), read_table(spark, folder, INVOICES))
+
+
 def sku_popularity(spark: SparkSession, folder: str) -> DataFrame:
     return purchases.sku_popularity(*_four(spark, folder))
 

@@ -66,12 +66,10 @@ def _small_star(edges: DataFrame) -> DataFrame:
     joined = smaller.join(smallest, "src")
     to_min = joined.select(F.col("dst").alias("a"), F.col("m").alias("b"))
     self_to_min = smallest.select(F.col("src").alias("a"), F.col("m").alias("b"))
-    untouched = edges.join(smaller.select(F.col("src").alias("dst")).distinct(), "dst", "left_anti")
-    return _normalized(to_min.unionByName(self_to_min).unionByName(
-        untouched.select(F.col("src").alias("a"), F.col("dst").alias("b"))))
+    return _normalized(to_min.unionByName(self_to_min))
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """(node, component) for every node of an undirected edge list (src, dst).
 
     The component id is the smallest node of the component. Rounds repeat until
@@ -80,15 +78,14 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     recomputes one round.
     """
     shared_folder(edges.sparkSession)
-    current = edges.select("src", "dst").checkpoint()
-    for _ in range(max_rounds):
-        nxt = _small_star(_large_star(current)).checkpoint()
-        changed = nxt.exceptAll(current).limit(1).count() + current.exceptAll(nxt).limit(1).count()
-        current = nxt
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
+    current = edges.select("src", "dst").distinct().checkpoint()
+    changed = True
+    while changed:
+        following = _small_star(_large_star(current)).checkpoint()
+        # both have distinct rows, so an edge that stays occurs twice
+        both = current.unionByName(following).groupBy("src", "dst").agg(F.count("*").alias("n"))
+        changed = not both.where("n = 1").isEmpty()
+        current = following
     directed = _both_ways(current)
     return directed.groupBy("src").agg(F.least(F.min("dst"), F.col("src")).alias("component")) \
         .select(F.col("src").alias("node"), "component")

@@ -14,6 +14,8 @@ one product (and one account) may hold a large share of them, so:
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -209,6 +211,9 @@ def product_pairs(lines: DataFrame, skus: DataFrame, invoices: DataFrame,
         .join(accounts.select("account_id").distinct(), "account_id", "left_semi")
         .distinct()
     )
+    # a pair has at most as many accounts as its rarer name
+    frequent = names.groupBy("item_name").count().where(F.col("count") >= min_accounts).select("item_name")
+    names = names.join(frequent, "item_name")
     sizes = names.groupBy("account_id").agg(
         F.greatest(F.lit(1), F.ceil(F.count("*") / F.lit(block_size))).cast("int").alias("blocks"))
     blocked = names.join(sizes, "account_id").select(
@@ -229,7 +234,7 @@ def product_pairs(lines: DataFrame, skus: DataFrame, invoices: DataFrame,
 
 def invoice_line_summary(invoices: DataFrame, lines: DataFrame, skus: DataFrame) -> DataFrame:
     """Per distinct invoice_id: lines, distinct products, units and unmatched lines."""
-    known = skus.select("item_id", F.lit(True).alias("known")).dropDuplicates(["item_id"])
+    known = skus.select("item_id", F.lit(True).alias("known"))  # ids are unique
     per_invoice = (
         lines.where(F.col("invoice_id").isNotNull())
         .select("invoice_id", "item_id", "quantity")
@@ -278,3 +283,24 @@ def monthly_billing(invoices: DataFrame, lines: DataFrame, skus: DataFrame) -> D
             F.coalesce(F.sum("cost"), F.lit(0)).cast("double").alias("cost"),
         )
     )
+
+
+def product_mix_changes(lines: DataFrame, skus: DataFrame, invoices: DataFrame, accounts: DataFrame,
+                        earlier: tuple[_dt.date, _dt.date], later: tuple[_dt.date, _dt.date]) -> DataFrame:
+    """Product names that an account bought in one of two periods only.
+
+    A period is its first and last day; undated invoices are in neither.
+    ``change`` is 'added' for names of the later period, 'dropped' for names of
+    the earlier one. Both periods come from one pass over the tables.
+    """
+    issued = parse_issue_date("date_issued")
+    dated = invoices.where(F.col("account_id").isNotNull()).select(
+        "invoice_id", "account_id", issued.between(*earlier).alias("was"), issued.between(*later).alias("now")
+    ).where("was or now")
+    named = (lines.select("invoice_id", "item_id")
+             .join(skus.where(F.col("item_name").isNotNull()).select("item_id", "item_name"), "item_id")
+             .join(dated, "invoice_id"))
+    mix = named.groupBy("account_id", "item_name").agg(F.max("was").alias("was"), F.max("now").alias("now"))
+    return (mix.where(F.col("was") != F.col("now"))
+            .join(accounts.select("account_id").distinct(), "account_id", "left_semi")
+            .select("account_id", "item_name", F.when(F.col("now"), "added").otherwise("dropped").alias("change")))

@@ -53,12 +53,10 @@ def aged_invoices(invoices: DataFrame, as_of: _dt.date, term_days: int = 30,
 def late_summary(aged: DataFrame) -> DataFrame:
     """Per account: late invoices, and the summed age of all its invoices.
 
-    Null account ids are dropped here because the join to accounts would drop
-    them anyway; filtering first keeps them out of the shuffle.
+    Invoices without an account make a group of their own.
     """
     return (
-        aged.where(F.col("account_id").isNotNull())
-        .groupBy("account_id")
+        aged.groupBy("account_id")
         .agg(
             F.sum("is_late").cast("bigint").alias("total_late_invoices"),
             F.sum("days_since_issued").cast("bigint").alias("total_days_since_issue"),
@@ -81,7 +79,7 @@ def late_payment(accounts: DataFrame, invoices: DataFrame, as_of: _dt.date,
     twice gives two identical rows.
     """
     aged = aged_invoices(invoices, as_of, term_days, day_first)
-    return attach_accounts(late_summary(aged), accounts)
+    return attach_accounts(late_summary(aged.where(F.col("account_id").isNotNull())), accounts)
 
 
 def overdue_invoices(accounts: DataFrame, invoices: DataFrame, as_of: _dt.date,
@@ -129,7 +127,7 @@ def _distinct_accounts(accounts: DataFrame, *columns: str) -> DataFrame:
 def account_late_rank(accounts: DataFrame, invoices: DataFrame, as_of: _dt.date,
                       term_days: int = 30, k: int = 100) -> DataFrame:
     """The k accounts with the most late invoices, ties broken by account_id."""
-    summary = late_summary(aged_invoices(invoices, as_of, term_days))
+    summary = late_summary(aged_invoices(invoices, as_of, term_days).where(F.col("account_id").isNotNull()))
     ranked = (
         summary.join(_distinct_accounts(accounts, "company_name"), "account_id")
         .orderBy(F.col("total_late_invoices").desc(), F.col("account_id").asc())

@@ -6,7 +6,7 @@ combine partially on the map side and a hot key never reaches one task whole.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from billflow.operators.purchases import _line_names, invoice_totals
@@ -66,8 +66,15 @@ def heavy_hitter_skus(lines: DataFrame, share: float = 0.01) -> DataFrame:
 
 
 def sample_rows(df: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
-    """Bernoulli sample: each row kept independently with probability ``fraction``."""
-    return df.sample(withReplacement=False, fraction=fraction, seed=seed)
+    """Bernoulli sample: each row kept independently with probability ``fraction``.
+
+    A row's number among its copies and its values decide, so the same rows
+    come back however the input is split.
+    """
+    copy = F.row_number().over(Window.partitionBy(*df.columns).orderBy(F.lit(0)))
+    # 53 bits of the hash, as a number from 0 to 1
+    drawn = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "_copy", *df.columns), 11) / F.lit(2.0**53)
+    return df.withColumn("_copy", copy).where(drawn < fraction).drop("_copy")
 
 
 def preview(df: DataFrame, order_by: list[str], n: int = 20) -> DataFrame:

@@ -20,9 +20,7 @@ def aged_by_month(invoices: DataFrame, as_of: _dt.date, term_days: int = 30) ->
 def write_aged_by_month(invoices: DataFrame, path: str, as_of: _dt.date, term_days: int = 30) -> None:
     """Store aged invoices partitioned by issue month, replacing only the months written.
 
-    No shuffle precedes the write: months are dense and uneven, so clustering
-    by month would put a whole month in one task. Each task instead sorts its
-    rows by month and writes one file per month it holds.
+    The number of files of a month follows its size (see ``write_partitions``).
     """
     write_partitions(aged_by_month(invoices, as_of, term_days), path, "issue_month")
 
@@ -34,7 +32,5 @@ def rows_per_month(spark: SparkSession, path: str) -> DataFrame:
 
 
 def store_named_table(df: DataFrame, folder: str, name: str) -> None:
-    """Write ``df`` as Parquet and register it under ``name`` for SQL queries."""
-    path = f"{folder.rstrip('/')}/{name}"
-    df.write.mode("overwrite").parquet(path)
-    df.sparkSession.read.parquet(path).createOrReplaceTempView(name)
+    """Store ``df`` as the catalog's table ``name``, with its files in ``folder``; replaces the table."""
+    df.write.mode("overwrite").option("path", f"{folder.rstrip('/')}/{name}").saveAsTable(name)

@@ -2,27 +2,24 @@
 
 Jobs that publish tables, keep streaming checkpoints or cut long lineage need
 a folder every executor can reach. That is the folder the cluster names in
-``spark.checkpoint.dir``. Only a local-mode session without one gets a fresh
-temporary folder, so that the library also runs on a laptop.
+``spark.checkpoint.dir``. Where it names none, the session's warehouse folder
+serves, which every session has and every executor reaches.
 """
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder (set for local sessions when missing)."""
+    """The session's shared checkpoint folder, set to one in the warehouse when missing."""
     folder = spark.conf.get("spark.checkpoint.dir", None)
     if not folder:
         folder = spark.sparkContext.getCheckpointDir()
     if not folder:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError("spark.checkpoint.dir must name a folder shared by all executors")
-        folder = tempfile.mkdtemp(prefix="billflow-")
+        folder = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints"
         spark.conf.set("spark.checkpoint.dir", folder)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(folder)

@@ -81,8 +81,12 @@ def read_published(spark: SparkSession, paths: dict[str, str], schema: T.StructT
 
 
 def write_partitions(df: DataFrame, path: str, partition_by: str) -> None:
-    """Write ``df`` partitioned by one column, replacing only the partitions it holds."""
-    (df.write.mode("overwrite")
+    """Write ``df`` partitioned by one column, replacing only the partitions it holds.
+
+    Rows are rebalanced by that column first, so that a small partition gets one
+    file and a large one is split by size among several tasks.
+    """
+    (df.hint("rebalance", partition_by).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition_by)
      .parquet(path))

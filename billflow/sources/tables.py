@@ -18,6 +18,7 @@ SKUS = "skus"
 INVOICES = "invoices"
 LINES = "invoice_line_items"
 INVOICE_CHANGES = "invoice_changes"
+PAYMENTS = "payments"
 ACCOUNT_CHANGES = "account_changes"
 INBOUND_FILES = "inbound_files"
 
