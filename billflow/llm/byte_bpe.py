@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from billflow.llm.subwords import gather, parts
+from billflow.llm.subwords import gather, parts, spelt
 
 _S = r"[\t-\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
 _NOT_S = _S.replace("[", "[^", 1)
@@ -100,7 +100,7 @@ def _words_of_batches(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
             numbers, size, end = [], 0, start
             while end < len(ids) and size < BATCH_CHARACTERS:
                 first, *rest = parts(texts[end])
-                own = [first, *[" " + x for x in rest]]
+                own = [first, *map(spelt, rest)]
                 numbers.append(np.fromiter((distinct.setdefault(x, len(distinct)) for x in own), np.uint32, len(own)))
                 size += len(texts[end])
                 end += 1

@@ -14,15 +14,27 @@ from functools import lru_cache
 import numpy as np
 from tokenizers import Tokenizer
 
-from billflow.llm.words import REMEMBERED
+#: Distinct parts that an encoder remembers; about 250 MB at most.
+REMEMBERED = 1_200_000
 
-_INNER_SPACE = re.compile(r"(?<!\S) (?!\S)")
+_TWO_SPACES = re.compile(r"\s\s")
 _CUT = re.compile(r"(?<=\S) | (?=\S)")
+_LINE = "\ud800"  # stands for a line break before a part; no text can hold it
 
 
 def parts(text: str) -> list[str]:
-    """The text cut at such spaces; every part but the first lost the space before it."""
-    return _CUT.split(text) if _INNER_SPACE.search(text) else text.split(" ")
+    """The text cut at such spaces, and at single line breaks; ``spelt`` gives a part but the first in full."""
+    return _CUT.split(text) if _TWO_SPACES.search(text) else text.replace("\n", " " + _LINE).split(" ")
+
+
+def spelt(part: str) -> str:
+    """A part with the space or line break before it."""
+    return "\n" + part[1:] if part[:1] == _LINE else " " + part
+
+
+def _has_mark(part: str) -> bool:
+    """Whether a part ends with a letter and a comma or full stop, which are never in one token."""
+    return part[-1:] in (",", ".") and part[-2:-1].isalpha()
 
 
 class PartEncoder(dict):
@@ -35,11 +47,13 @@ class PartEncoder(dict):
         self.n_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         for token, number in vocabulary.items():
             self.n_bytes[number] = len(token)  # one character stands for each byte
+        self.marks = {mark: self.tokenizer.encode(mark, add_special_tokens=False).ids[0] for mark in ",."}
         self._forget()
 
     def _forget(self) -> None:
         self.clear()
-        self.new, self.counts, self.ids = [], np.zeros(0, np.int64), np.zeros(0, np.uint32)
+        self.new, self.ids = [], np.zeros(1, np.uint32)
+        self.starts, self.counts = np.zeros(0, np.int64), np.zeros(0, np.int64)
 
     def __missing__(self, part: str) -> int:
         number = self[part] = len(self)
@@ -48,20 +62,31 @@ class PartEncoder(dict):
 
     def _learn(self) -> None:
         """Encode the new parts in long texts; the bytes of the tokens tell them apart."""
-        texts, lone = [], [p for p in self.new if p[:1].isspace() or p[-1:].isspace() or not p]
-        order = {p: None for p in self.new}
-        plain = [p for p in order if p and not p[0].isspace() and not p[-1].isspace()]
-        step = 2000
-        texts = [" " + " ".join(plain[k:k + step]) for k in range(0, len(plain), step)] + [" " + p for p in lone]
-        found = [np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        ids = np.concatenate(found)
-        ends = np.cumsum(np.array([1 + len(p.encode()) for p in plain + lone]))
-        at = np.searchsorted(np.cumsum(self.n_bytes[ids]), ends, side="left") + 1
-        starts = np.concatenate([[0], at[:-1]])
-        place = {p: k for k, p in enumerate(plain + lone)}
-        order = np.array([place[p] for p in self.new])
-        self.counts = np.concatenate([self.counts, (at - starts)[order]])
-        self.ids = np.concatenate([self.ids, gather(ids, starts[order], (at - starts)[order])])
+        marked = [p for p in self.new if _has_mark(p)]
+        stems = np.array([self[p[:-1]] for p in marked], np.int64)  # new ones join the list
+        plain, lone = [], []
+        for p in self.new:
+            if not _has_mark(p):
+                whole = spelt(p)
+                (lone if len(whole) < 2 or whole[1].isspace() or whole[-1].isspace() else plain).append((self[p], whole))
+        texts = ["".join(w for _, w in plain[k:k + 2000]) for k in range(0, len(plain), 2000)] + [w for _, w in lone]
+        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        ids = np.concatenate([np.zeros(0, np.uint32), *[np.array(e.ids, np.uint32) for e in found]])
+        ends = np.cumsum(np.array([len(w.encode()) for _, w in plain + lone], np.int64))
+        stops = np.searchsorted(np.cumsum(self.n_bytes[ids]), ends, side="left") + 1
+        begins = np.concatenate([np.zeros(1, np.int64), stops])[:-1]
+        self.starts, self.counts = (np.concatenate([x, np.zeros(len(self.new), np.int64)]) for x in (self.starts, self.counts))
+        numbers = np.array([n for n, _ in plain + lone], np.int64)
+        self.starts[numbers], self.counts[numbers] = begins + len(self.ids), stops - begins
+        self.ids = np.concatenate([self.ids, ids, np.zeros(1, np.uint32)])
+        if marked:  # the stem's ids and one more, for the mark
+            own = gather(self.ids, self.starts[stems], self.counts[stems] + 1)
+            behind = np.cumsum(self.counts[stems] + 1)
+            own[behind - 1] = [self.marks[p[-1]] for p in marked]
+            numbers = np.array([self[p] for p in marked], np.int64)
+            self.starts[numbers] = len(self.ids) + behind - self.counts[stems] - 1
+            self.counts[numbers] = self.counts[stems] + 1
+            self.ids = np.concatenate([self.ids, own])
         self.new = []
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
@@ -74,8 +99,7 @@ class PartEncoder(dict):
         numbers = [np.fromiter(map(self.__getitem__, c[1:]), np.int64, len(c) - 1) for c in cut]
         if self.new:
             self._learn()
-        starts = np.cumsum(self.counts) - self.counts
-        return [np.concatenate([first, gather(self.ids, starts[n], self.counts[n])]) for first, n in zip(firsts, numbers)]
+        return [np.concatenate([first, gather(self.ids, self.starts[n], self.counts[n])]) for first, n in zip(firsts, numbers)]
 
 
 def gather(values: np.ndarray, starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
