@@ -110,26 +110,33 @@ def train(buckets: list[np.ndarray], values: list[np.ndarray], toxic: np.ndarray
           rate: float = 0.03, seed: int = 1) -> ToxicityModel:
     """Fit vectors and softmax to texts given as the weight of each bucket in their mean."""
     random = np.random.default_rng(seed)
-    row = np.repeat(np.arange(len(buckets)), [len(b) for b in buckets])
-    bucket, weight = np.concatenate(buckets), np.concatenate(values).astype(np.float32) * np.float32(SCALE)
-    common = np.bincount(bucket, minlength=BUCKETS)[bucket] >= LEAST_TEXTS
-    # an entry without weight in bucket 0 keeps texts without common buckets
-    row = np.concatenate([row[common], np.arange(len(buckets))])
-    order = np.argsort(row, kind="stable")
-    row = row[order]
-    weight = np.concatenate([weight[common], np.zeros(len(buckets), np.float32)])[order]
-    columns, column = np.unique(np.concatenate([bucket[common], np.zeros(len(buckets), np.int64)])[order],
-                                return_inverse=True)
+    held_by = np.zeros(BUCKETS, np.int32)
+    for own in buckets:
+        held_by[own] += 1
+    held_by[0] = LEAST_TEXTS  # each text has an entry there, without weight if need be, so that none is empty
+    rows, weights, columns = [], [], []
+    for text, (own, value) in enumerate(zip(buckets, values)):
+        common = held_by[own] >= LEAST_TEXTS
+        columns.append(np.append(own[common], 0).astype(np.int32))
+        weights.append(np.append(value[common] * SCALE, 0).astype(np.float32))
+        rows.append(np.full(len(columns[-1]), text, np.int32))
+    row, weight, bucket = (np.concatenate(x) for x in (rows, weights, columns))
+    del rows, weights, columns
     starts = np.searchsorted(row, np.arange(len(buckets)))
-    by_column = np.argsort(column, kind="stable")
+    columns = np.flatnonzero(np.bincount(bucket, minlength=BUCKETS))
+    place = np.zeros(BUCKETS, np.int32)
+    place[columns] = np.arange(len(columns))
+    column = place[bucket]
+    by_column = np.argsort(column, kind="stable").astype(np.int32)
     column_starts = np.searchsorted(column[by_column], np.arange(len(columns)))
     weight_by_column, row_by_column = weight[by_column], row[by_column]
+    del by_column, bucket
     vectors = random.normal(0, 0.01, (len(columns), SIZE)).astype(np.float32)
     softmax, bias = random.normal(0, 0.5, (SIZE, 2)).astype(np.float32), np.zeros(2, np.float32)
     target = np.eye(2, dtype=np.float32)[toxic.astype(int)]
     # a start that knows in how many texts of each class a bucket occurs
-    texts = np.bincount(np.unique(column * len(toxic) + row) // len(toxic))
-    with_it = np.bincount(column, toxic[row], len(columns))
+    texts = np.bincount(column)
+    with_it = np.bincount(column[toxic[row] == 1], minlength=len(columns))
     odds = np.log((with_it + 1) / (toxic.sum() + 2)) - np.log((texts - with_it + 1) / (len(toxic) - toxic.sum() + 2))
     vectors[:, 0] += 0.5 * odds
     softmax[0] = -0.5, 0.5
@@ -156,7 +163,7 @@ def _lower(text_col: str):
     return F.lower(F.coalesce(F.col(text_col), F.lit(""))).cast("binary")
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, n_toxic: int = 700, n_clean: int = 2100, id_col: str = "doc_id",
+def fit_toxicity(docs: DataFrame, labels: DataFrame, n_toxic: int = 600, n_clean: int = 1800, id_col: str = "doc_id",
                  text_col: str = "text", label_col: str = "toxic") -> ToxicityModel:
     """Train on a sample of labelled documents: ``n_toxic`` with label 1 and ``n_clean`` with label 0 at most.
 
@@ -180,7 +187,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, n_toxic: int = 700, n_clean
     toxic = table["toxic"].to_numpy()
     if not 0 < toxic.sum() < len(toxic):
         return ToxicityModel(0, np.zeros(BUCKETS), float(np.log((toxic.sum() + 1) / (len(toxic) - toxic.sum() + 1))))
-    return train([np.frombuffer(b.as_buffer(), "<i4").astype(np.int64) for b in table["buckets"]],
+    return train([np.frombuffer(b.as_buffer(), "<i4") for b in table["buckets"]],
                  [np.frombuffer(w.as_buffer(), "<f4") for w in table["weights"]], toxic)
 
 
