@@ -70,10 +70,11 @@ class _Seen(dict):
             self.values = np.zeros(0)
         split = [t.split() for t in texts]
         numbers = [np.fromiter(map(self.__getitem__, own), np.int64, len(own)) for own in split]
-        if self.new:
-            buckets, counts = subwords(self.new)
+        for first in range(0, len(self.new), 10_000):  # bounds the memory for n-grams
+            buckets, counts = subwords(self.new[first:first + 10_000])
             sums = np.add.reduceat(self.shares[buckets], np.cumsum(counts) - counts)
-            self.values, self.new = np.concatenate([self.values, sums / counts]), []
+            self.values = np.concatenate([self.values, sums / counts])
+        self.new = []
         return np.array([self.values[n].mean() if len(n) else 0.0 for n in numbers])
 
 
