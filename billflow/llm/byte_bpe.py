@@ -1,13 +1,13 @@
 """Byte-level BPE with Spark's higher-order functions.
 
-A word's bytes start as one symbol each, written as hex digits in angle
-brackets, so that one replacement merges a pair of symbols everywhere. A token
-merges two tokens of lower ranks; so each merge that can happen in a word makes
-a token that the word contains, and one pass over those in order of their ranks
-applies them all. The ranks are a literal: buckets of small maps, found by
-checksum. Only distinct parts of a batch of documents are encoded; numpy then
-puts the documents together by the parts' numbers, within the same task, so
-that nothing is shuffled. Decoding looks up the bytes of each id and joins them.
+A word's bytes start as one symbol each, as characters between two marks, so
+that one replacement merges a pair of symbols everywhere. A token merges two
+tokens of lower ranks; so each merge that can happen in a word makes a token
+that the word contains, and one pass over those in order of their ranks applies
+them all. The ranks are a literal: buckets of small maps, found by checksum.
+Only distinct words of a batch of documents are encoded; numpy then puts the
+documents together by the words' numbers, within the same task, so that nothing
+is shuffled. Decoding looks up the bytes of each id and joins them.
 """
 
 from __future__ import annotations
@@ -19,17 +19,19 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from billflow.llm.subwords import gather, parts, spelt
 
-_S = r"[\t-\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
-_NOT_S = _S.replace("[", "[^", 1)
-#: How texts are cut into words before merges; white space is spelt out because \s means ASCII to Java.
-WORDS = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?" + _NOT_S.replace("]", r"\p{L}\p{N}]")
-         + "+|" + _S + "+(?!" + _NOT_S + ")|" + _S + "+")
-BUCKETS = 1 << 15
+_S = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+#: How texts are cut into words before merges; white space is spelt out, as libraries differ on \s.
+WORDS = regex.compile(rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{_S}\p{{L}}\p{{N}}]+|[{_S}]+(?![^{_S}])|[{_S}]+")
+BUCKETS = 1 << 17
+#: Marks around a symbol, and what stands for these two bytes themselves.
+OPEN, CLOSE = "\x01", "\x02"
+_MARKS = {1: "\u0101", 2: "\u0102"}
 #: Characters of text whose distinct words are encoded together.
 BATCH_CHARACTERS = 32_000_000
 
@@ -40,14 +42,22 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
+def _characters(data: bytes) -> str:
+    """One character for each byte."""
+    return data.decode("latin-1").translate(_MARKS)
+
+
 def _merge_map(ranks: dict[bytes, int]) -> Column:
-    """Buckets of maps from each token to its rank, followed by the two tokens that it merges, if any."""
+    """Buckets of maps from each token to its rank, the two tokens that it merges, if any, and their result."""
     buckets: list[dict] = [{} for _ in range(BUCKETS)]
     for token, rank in ranks.items():
-        digits, halves = token.hex().upper(), _merged(token, ranks, rank) if len(token) > 1 else []
-        buckets[zlib.crc32(digits.encode()) % BUCKETS][digits] = f"{rank:010d}" + "".join(
-            f"<{half.hex().upper()}>" for half in halves)
-    return F.from_json(F.lit(json.dumps(buckets, separators=(",", ":"))), "array<map<string,string>>")
+        characters, entry = _characters(token), {"rank": rank}
+        if len(token) > 1:
+            entry["pair"] = "".join(f"{OPEN}{_characters(half)}{CLOSE}" for half in _merged(token, ranks, rank))
+            entry["whole"] = f"{OPEN}{characters}{CLOSE}"
+        buckets[zlib.crc32(characters.encode()) % BUCKETS][characters] = entry
+    return F.from_json(F.lit(json.dumps(buckets, separators=(",", ":"))),
+                       "array<map<string,struct<rank:int,pair:string,whole:string>>>")
 
 
 def _merged(token: bytes, ranks: dict[bytes, int], below: int) -> list[bytes]:
@@ -69,29 +79,22 @@ def _with(value: Column, use) -> Column:
 def _word_ids(word: Column, merges: Column, longest: int) -> Column:
     """The ids of one word, after all merges in order of their ranks; tokens have ``longest`` bytes at most."""
 
-    def merge_of(digits: Column) -> Column:
-        return F.get(merges, F.pmod(F.crc32(digits.cast("binary")), F.lit(BUCKETS)).cast("int"))[digits]
-
-    def apply(text: Column, merge: Column) -> Column:
-        return _with(F.substring(merge, F.lit(11), F.lit(2**30)), lambda pair: F.replace(
-            text, pair, F.replace(pair, F.lit("><"), F.lit(""))))
-
-    def found(digits: Column) -> Column:
-        return F.sort_array(F.array_compact(F.flatten(F.transform(
-            F.sequence(F.lit(1), F.length(digits) - 3, F.lit(2)), lambda i: F.transform(
-                F.sequence(F.lit(4), F.least(F.length(digits) - i + 1, F.lit(2 * longest)), F.lit(2)),
-                lambda n: merge_of(F.substring(digits, i, n)))))))
+    def merge_of(token: Column) -> Column:
+        return F.get(merges, F.pmod(F.crc32(token.cast("binary")), F.lit(BUCKETS)).cast("int"))[token]
 
-    symbols = _with(F.hex(word.cast("binary")), lambda digits: F.when(
-        F.length(digits) > 2, F.aggregate(found(digits), F.regexp_replace(digits, "(..)", "<$1>"), apply))
-        .otherwise(F.concat(F.lit("<"), digits, F.lit(">"))))
-    return F.transform(F.split(F.translate(symbols, "<", ""), ">", -1),
-                       lambda digits: F.substring(merge_of(digits), 1, 10).cast("int"))
+    found = F.sort_array(F.array_compact(F.flatten(F.transform(
+        F.sequence(F.lit(1), F.length(word) - 1), lambda i: F.transform(
+            F.sequence(F.lit(2), F.least(F.length(word) - i + 1, F.lit(longest))),
+            lambda n: merge_of(F.substring(word, i, n)))))))
+    single = F.regexp_replace(word, "(?s)(.)", f"{OPEN}$1{CLOSE}")
+    merged = F.aggregate(found, single, lambda text, merge: F.replace(text, merge["pair"], merge["whole"]))
+    return F.when(F.length(word) == 1, F.array(merge_of(word)["rank"])).otherwise(F.transform(
+        F.split(F.btrim(merged, F.lit(OPEN + CLOSE)), CLOSE + OPEN), lambda token: merge_of(token)["rank"]))
 
 
 def _words_of_batches(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row for some documents: their ids, distinct parts, and which parts each one has."""
-    names = ["doc_ids", "counts", "numbers", "parts"]
+    """One row for some documents: their ids, distinct words, and which words each one has."""
+    names = ["doc_ids", "counts", "numbers", "words"]
     types = [pa.list_(pa.int64()), pa.list_(pa.int32()), pa.binary(), pa.list_(pa.string())]
     for batch in source:
         ids, texts, start = batch["id"].to_pylist(), batch["text"].to_pylist(), 0
@@ -104,7 +107,14 @@ def _words_of_batches(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
                 numbers.append(np.fromiter((distinct.setdefault(x, len(distinct)) for x in own), np.uint32, len(own)))
                 size += len(texts[end])
                 end += 1
-            values = (ids[start:end], [len(x) for x in numbers], np.concatenate(numbers).tobytes(), list(distinct))
+            words: dict[str, int] = {}
+            cut = [WORDS.findall(part) for part in distinct]
+            lengths = np.fromiter(map(len, cut), np.int64, len(cut))
+            flat = np.fromiter((words.setdefault(w, len(words)) for c in cut for w in c), np.uint32, int(lengths.sum()))
+            starts = np.cumsum(lengths) - lengths
+            own = [gather(flat, starts[x], lengths[x]) for x in numbers]
+            values = (ids[start:end], [len(x) for x in own], np.concatenate(own).tobytes(),
+                      [_characters(w.encode()) for w in words])
             yield pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(values, types)], names)
             start = end
 
@@ -112,7 +122,7 @@ def _words_of_batches(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 def _documents(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in source:
         for row in range(batch.num_rows):
-            ids = batch["ids"].slice(row, 1).flatten()  # a list of ids for each distinct part
+            ids = batch["ids"].slice(row, 1).flatten()  # a list of ids for each distinct word
             ends = np.asarray(ids.offsets)
             flat = np.asarray(ids.values)
             numbers = np.frombuffer(batch["numbers"][row].as_buffer(), np.uint32)
@@ -139,10 +149,9 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id", tex
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     batches = texts.mapInArrow(
-        _words_of_batches, "doc_ids array<long>, counts array<int>, numbers binary, parts array<string>")
+        _words_of_batches, "doc_ids array<long>, counts array<int>, numbers binary, words array<string>")
     longest = max(map(len, ranks))
-    ids = _with(_merge_map(ranks), lambda merges: F.transform("parts", lambda part: F.array_compact(F.flatten(
-        F.transform(F.regexp_extract_all(part, F.lit(WORDS), F.lit(0)), lambda word: _word_ids(word, merges, longest))))))
+    ids = _with(_merge_map(ranks), lambda merges: F.transform("words", lambda word: _word_ids(word, merges, longest)))
     return batches.select("doc_ids", "counts", "numbers", ids.alias("ids")) \
         .mapInArrow(_documents, "doc_id long, ids array<int>")
 
