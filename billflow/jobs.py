@@ -144,6 +144,28 @@ def unapplied_payments(spark: SparkSession, folder: str) -> DataFrame:
     return payments.unapplied_payments(read_table(spark, folder, PAYMENTS), read_table(spark, folder, INVOICES))
 
 
+def account_balance_aging(spark: SparkSession, folder: str) -> DataFrame:
+    """Unpaid amounts of each account by age band at 30 June 2024."""
+    return payments.account_balance_aging(*_amount_tables(spark, folder), _dt.date(2024, 6, 30))
+
+
+def receivables_roll_forward(spark: SparkSession, folder: str) -> DataFrame:
+    """Each account's balance from month to month."""
+    return payments.receivables_roll_forward(*_amount_tables(spark, folder))
+
+
+def _amount_tables(spark: SparkSession, folder: str) -> list[DataFrame]:
+    return [read_table(spark, folder, name) for name in (INVOICES, LINES, SKUS, PAYMENTS)]
+
+
+def finance_invoice_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Complete invoice rows stored as finance.invoices, read back by SQL."""
+    complete = payments.finance_invoices(*[
+        read_table(spark, folder, name) for name in (INVOICES, ACCOUNTS, LINES, SKUS, PAYMENTS)])
+    snapshots.store_finance_invoices(complete, run_folder(spark, "finance"))
+    return spark.sql("SELECT * FROM finance.invoices")
+
+
 def sku_popularity(spark: SparkSession, folder: str) -> DataFrame:
     return purchases.sku_popularity(*_four(spark, folder))
 
@@ -249,6 +271,17 @@ def apply_account_changes(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
+def extract_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """What differs between the stored extracts and those with all change events applied, by table and id."""
+    found = []
+    for name, key, newer in ((ACCOUNTS, "account_id", apply_account_changes(spark, folder)),
+                             (INVOICES, "invoice_id", apply_invoice_changes(spark, folder))):
+        differences = changes.compare_extracts(read_table(spark, folder, name), newer, key)
+        stored = snapshots.write_extract_changes(differences, f"{run_folder(spark, 'extract_changes')}/{name}")
+        found.append(stored.select(F.lit(name).alias("table_name"), "id", "change", "changed_columns"))
+    return found[0].unionByName(found[1])
+
+
 def account_history(spark: SparkSession, folder: str) -> DataFrame:
     """The account history table, stored and read back."""
     out = f"{run_folder(spark, 'account_history')}/account_history"

@@ -34,3 +34,26 @@ def rows_per_month(spark: SparkSession, path: str) -> DataFrame:
 def store_named_table(df: DataFrame, folder: str, name: str) -> None:
     """Store ``df`` as the catalog's table ``name``, with its files in ``folder``; replaces the table."""
     df.write.mode("overwrite").option("path", f"{folder.rstrip('/')}/{name}").saveAsTable(name)
+
+
+def store_finance_invoices(invoices: DataFrame, folder: str) -> None:
+    """Store finished invoice rows as the table ``finance.invoices``; replaces its content.
+
+    Files hold ranges of issue dates, so a query for some dates skips the others.
+    """
+    invoices.sparkSession.sql("CREATE DATABASE IF NOT EXISTS finance")
+    ranged = invoices.repartitionByRange("issue_date", "invoice_id").sortWithinPartitions("issue_date", "invoice_id")
+    store_named_table(ranged, folder, "finance.invoices")
+
+
+def write_extract_changes(differences: DataFrame, folder: str) -> DataFrame:
+    """Store compared extracts: ``upserts`` holds added and changed rows whole, ``removed`` the other ids.
+
+    Returns the stored differences without the rows themselves.
+    """
+    spark = differences.sparkSession
+    differences.write.parquet(f"{folder}/differences")
+    stored = spark.read.parquet(f"{folder}/differences")
+    stored.where(F.col("change") != "removed").select("newer.*").write.parquet(f"{folder}/upserts")
+    stored.where(F.col("change") == "removed").select("id").write.parquet(f"{folder}/removed")
+    return stored.select("id", "change", "changed_columns")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from billflow import jobs
 from billflow.functions import as_of_date
-from billflow.operators import payments, purchases, quality, receivables, sketches
+from billflow.operators import changes, payments, purchases, quality, receivables, sketches
 from billflow.sources.inbound import validate_files
 from billflow.sources.sinks import write_partitions
 
@@ -97,3 +97,64 @@ def test_payments(spark, shop):
         (2, "already_paid"), (4, "no_date"), (5, "null_invoice"), (6, "unknown_invoice")]
     assert rows(payments.payment_punctuality(shop[2], shop[3], paid, day(2024, 6, 30))) == [
         (7, "Seven", 1, 1, 1, 0, (19 + 50) / 2)]
+
+
+@pytest.fixture()
+def priced(spark, shop):
+    """Invoices 1 and 2 cost 3.3 and 1.1, invoice 4 costs 2.2; the first two are paid."""
+    skus = spark.createDataFrame([("p", "Pen", 1.1), ("q", "Quill", 2.2), ("r", None, None)],
+                                 "item_id string, item_name string, item_cost_price double")
+    paid = spark.createDataFrame(
+        [(1, 1, dt.date(2023, 4, 20), "cleared"), (2, 1, dt.date(2023, 6, 1), "cleared"),
+         (3, 2, dt.date(2024, 7, 2), "cleared"), (4, 4, dt.date(2024, 1, 1), "returned"), (5, 4, None, "cleared")],
+        "payment_id long, invoice_id long, paid_on date, status string")
+    return shop[2].union(shop[2]), shop[0], skus, paid
+
+
+def test_balances_by_age(priced):
+    got = rows(payments.account_balance_aging(*priced, dt.date(2024, 6, 30)))
+    assert got == [(7, 0.0, 0.0, 1.1, 0.0, 0.0, 0.0, 1.1), (8, 2.2, 0.0, 0.0, 0.0, 0.0, 0.0, 2.2)]
+    unpaid = payments.account_balance_aging(*priced[:3], priced[3].limit(0), dt.date(2024, 6, 30))
+    assert rows(unpaid, "account_id", "total") == [(7, 4.4), (8, 2.2)]
+
+
+def test_balances_roll_from_month_to_month(priced):
+    month = dt.date
+    assert rows(payments.receivables_roll_forward(*priced)) == sorted([
+        (7, month(2023, 4, 1), 0.0, 0.0, 3.3, -3.3), (7, month(2023, 5, 1), -3.3, 3.3, 0.0, 0.0),
+        (7, month(2024, 5, 1), 0.0, 1.1, 0.0, 1.1), (7, month(2024, 7, 1), 1.1, 0.0, 1.1, 0.0),
+        (8, month(2024, 12, 1), 0.0, 2.2, 0.0, 2.2)], key=str)
+
+
+def test_finance_rows_keep_every_invoice(priced, shop):
+    invoices, lines, skus, paid = priced
+    day = dt.date
+    assert rows(payments.finance_invoices(invoices, shop[3].where("account_id = 7"), lines, skus, paid)) == [
+        (1, 7, "Seven", day(2023, 5, 1), 2, 3.3, day(2023, 4, 20)), (2, 7, "Seven", day(2024, 5, 1), 3, 1.1, day(2024, 7, 2)),
+        (3, 7, "Seven", day(2024, 5, 2), 1, None, None), (4, 8, None, day(2024, 12, 31), 1, 2.2, None),
+        (5, 8, None, None, 0, None, None)]
+
+
+def test_finance_table_is_replaced_by_each_load(spark, data_root):
+    folder = f"{data_root}/odd"
+    n = spark.read.parquet(f"{folder}/invoices.parquet").select("invoice_id").distinct().count()
+    for _ in range(2):
+        jobs.finance_invoice_load(spark, folder)
+        assert spark.sql("SELECT count(*), count(DISTINCT invoice_id) FROM finance.invoices").first()[:] == (n, n)
+
+
+def test_compared_extracts(spark):
+    schema = "k long, b string, a string"
+    old = spark.createDataFrame([(1, "x", None), (1, "x", None), (2, "x", ""), (3, "x", "y"), (4, "é", "y")], schema)
+    new = spark.createDataFrame([(1, "x", None), (2, "X", None), (4, "e\u0301", "y"), (5, None, None)], schema)
+    got = rows(changes.compare_extracts(old, new, "k").drop("newer"))
+    assert got == [(2, "changed", ["a", "b"]), (3, "removed", []), (4, "changed", ["b"]), (5, "added", [])]
+    assert changes.compare_extracts(old, old, "k").count() == 0
+
+
+def test_stored_changes_bring_the_older_extract_up_to_date(spark, data_root):
+    folder = f"{data_root}/odd"
+    older, newer = spark.read.parquet(f"{folder}/invoices.parquet"), jobs.apply_invoice_changes(spark, folder)
+    found = jobs.extract_changes(spark, folder).where("table_name = 'invoices'")
+    n = {r.change: r.n for r in found.groupBy("change").agg(F.count("*").alias("n")).collect()}
+    assert newer.count() == older.select("invoice_id").distinct().count() + n.get("added", 0) - n.get("removed", 0)
