@@ -7,8 +7,8 @@ import duckdb
 import pytest
 
 from billflow import jobs
-from billflow.operators import changes_sql, purchases_sql, quality_sql, receivables_sql, sketches_sql
-from billflow.sources.tables import BILLING_TABLES
+from billflow.operators import changes_sql, payments_sql, purchases_sql, quality_sql, receivables_sql, sketches_sql
+from billflow.sources.tables import BILLING_TABLES, PAYMENTS
 
 CASES = {
     "late_payment": (jobs.late_payment, receivables_sql.LATE_PAYMENT_SQL),
@@ -31,6 +31,9 @@ CASES = {
     "product_mix": (jobs.product_mix, purchases_sql.PRODUCT_MIX_SQL),
     "account_product_names": (jobs.account_product_names, purchases_sql.ACCOUNT_PRODUCT_NAMES_SQL),
     "purchase_lines": (jobs.purchase_lines, purchases_sql.PURCHASE_LINES_SQL),
+    "account_balance_aging": (jobs.account_balance_aging, payments_sql.ACCOUNT_BALANCE_AGING_SQL),
+    "receivables_roll_forward": (jobs.receivables_roll_forward, payments_sql.RECEIVABLES_ROLL_FORWARD_SQL),
+    "finance_invoice_load": (jobs.finance_invoice_load, payments_sql.FINANCE_INVOICE_LOAD_SQL),
     "sku_popularity": (jobs.sku_popularity, purchases_sql.SKU_POPULARITY_SQL),
     "top_products_per_account": (jobs.top_products_per_account,
                                  purchases_sql.TOP_PRODUCTS_PER_ACCOUNT_SQL),
@@ -90,7 +93,7 @@ def folder(request, data_root):
 def duck(folder):
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
-    for t in BILLING_TABLES:
+    for t in [*BILLING_TABLES, PAYMENTS]:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{folder}/{t}.parquet'")
     return con
 
