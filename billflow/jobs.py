@@ -22,7 +22,7 @@ from billflow.session import run_folder
 from billflow.sources import inbound, sinks
 from billflow.streaming import changefeed
 from billflow.streaming import reports as stream_reports
-from billflow.streaming.common import read_version, run_until_caught_up, table_stream
+from billflow.streaming.common import read_latest, read_versions, run_until_caught_up, table_stream
 from billflow.sources.tables import (
     ACCOUNT_CHANGES,
     ACCOUNTS,
@@ -500,7 +500,7 @@ def stream_invoice_totals(spark: SparkSession, folder: str) -> DataFrame:
         table_stream(spark, folder, LINES), read_table(spark, folder, SKUS),
         f"{run}/invoice_totals", f"{run}/checkpoint")
     run_until_caught_up(query)
-    return read_version(spark, f"{run}/invoice_totals")
+    return read_latest(spark, f"{run}/invoice_totals", "invoice_id")
 
 
 def stream_product_mix(spark: SparkSession, folder: str) -> DataFrame:
@@ -510,7 +510,7 @@ def stream_product_mix(spark: SparkSession, folder: str) -> DataFrame:
         read_table(spark, folder, INVOICES), read_table(spark, folder, ACCOUNTS),
         f"{run}/product_mix", f"{run}/checkpoint")
     run_until_caught_up(query)
-    return read_version(spark, f"{run}/product_mix")
+    return read_latest(spark, f"{run}/product_mix", "account_id")
 
 
 def incremental_late_payment(spark: SparkSession, folder: str) -> DataFrame:
@@ -519,7 +519,7 @@ def incremental_late_payment(spark: SparkSession, folder: str) -> DataFrame:
         table_stream(spark, folder, INVOICES), read_table(spark, folder, ACCOUNTS),
         as_of_date(spark), f"{run}/invoice_counts", f"{run}/late_payment", f"{run}/checkpoint")
     run_until_caught_up(query)
-    return read_version(spark, f"{run}/late_payment")
+    return read_latest(spark, f"{run}/late_payment", "account_id")
 
 
 def change_rate_by_hour(spark: SparkSession, folder: str) -> DataFrame:
@@ -527,7 +527,7 @@ def change_rate_by_hour(spark: SparkSession, folder: str) -> DataFrame:
     query = stream_reports.change_rate_stream(
         table_stream(spark, folder, INVOICE_CHANGES), f"{run}/change_rate", f"{run}/checkpoint")
     run_until_caught_up(query)
-    return read_version(spark, f"{run}/change_rate")
+    return read_latest(spark, f"{run}/change_rate", "window_start", "op")
 
 
 def dedup_change_feed(spark: SparkSession, folder: str) -> DataFrame:
@@ -545,7 +545,7 @@ def stream_invoice_upsert(spark: SparkSession, folder: str) -> DataFrame:
     query = changefeed.upsert_stream(base, table_stream(spark, folder, INVOICE_CHANGES),
                                      f"{run}/invoices_state", f"{run}/checkpoint")
     run_until_caught_up(query)
-    state = read_version(spark, f"{run}/invoices_state")
+    state = read_versions(spark, f"{run}/invoices_state")
     if state is None:
         return base.dropDuplicates(["invoice_id"]).select("invoice_id", *changes.INVOICE_VALUES)
     return changefeed.live_rows(state)

@@ -180,16 +180,14 @@ def top_products_per_account(lines: DataFrame, skus: DataFrame, invoices: DataFr
               "invoice_id")
     )
     pairs = named.groupBy("account_id", "item_name").agg(F.count("*").alias("n"))
+    # Copies of an account multiply all its counts alike, so ranks come first: each
+    # task passes on k names of an account at most, however many it bought.
+    order = Window.partitionBy("account_id").orderBy(F.col("n").desc(), F.col("item_name").asc())
+    top = pairs.withColumn("rank", F.row_number().over(order).cast("int")).where(F.col("rank") <= k)
     copies = accounts.where(F.col("account_id").isNotNull()).groupBy("account_id").agg(
         F.count("*").alias("copies"))
-    counted = pairs.join(copies, "account_id").select(
-        "account_id", "item_name", (F.col("n") * F.col("copies")).cast("bigint").alias("lines"))
-    order = Window.partitionBy("account_id").orderBy(F.col("lines").desc(), F.col("item_name").asc())
-    return (
-        counted.withColumn("rank", F.row_number().over(order).cast("int"))
-        .where(F.col("rank") <= k)
-        .select("account_id", "rank", "item_name", "lines")
-    )
+    return top.join(copies, "account_id").select(
+        "account_id", "rank", "item_name", (F.col("n") * F.col("copies")).cast("bigint").alias("lines"))
 
 
 def product_pairs(lines: DataFrame, skus: DataFrame, invoices: DataFrame,

@@ -3,7 +3,8 @@
 Lines (or invoices) arrive as a file stream; the product catalogue, invoices
 and accounts are static tables joined to each micro-batch. Aggregation state
 lives in the checkpoint's state store, so each batch only folds its new rows
-into it.
+into it. A batch writes only the keys that it changed; ``read_latest`` gives the
+current table.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from billflow.functions import age_in_days, join_names, late_flag, parse_issue_date
 from billflow.operators.purchases import PRICE_DECIMAL
 from billflow.operators.receivables import attach_accounts
-from billflow.streaming.common import write_version
+from billflow.streaming.common import read_latest, write_version
 
 ENRICHED_COLUMNS = ["invoice_id", "item_id", "quantity", "item_name", "item_description",
                     "item_cost_price", "item_retail_price"]
@@ -37,7 +38,7 @@ def enrich_line_stream(lines: DataFrame, skus: DataFrame, output: str, checkpoin
 
 def invoice_totals_stream(lines: DataFrame, skus: DataFrame, output: str,
                           checkpoint: str) -> StreamingQuery:
-    """Keep per-invoice cost totals in state and publish the full table after each batch."""
+    """Keep per-invoice cost totals in state; each batch writes the totals it changed."""
     totals = (
         lines.where(F.col("item_id").isNotNull()).select("invoice_id", "item_id")
         .join(skus.select("item_id", "item_cost_price"), "item_id")
@@ -49,13 +50,13 @@ def invoice_totals_stream(lines: DataFrame, skus: DataFrame, output: str,
         write_version(batch.select("invoice_id", F.col("total_cost").cast("double").alias("total_cost")),
                       output, batch_id)
 
-    return (totals.writeStream.outputMode("complete").foreachBatch(publish)
+    return (totals.writeStream.outputMode("update").foreachBatch(publish)
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 
 def product_mix_stream(lines: DataFrame, skus: DataFrame, invoices: DataFrame, accounts: DataFrame,
                        output: str, checkpoint: str) -> StreamingQuery:
-    """Keep each account's set of product names in state; publish product mix per batch."""
+    """Keep each account's set of product names in state; each batch writes the accounts it changed."""
     billed = invoices.where(F.col("account_id").isNotNull()).select("invoice_id", "account_id")
     sets = (
         lines.where(F.col("invoice_id").isNotNull() & F.col("item_id").isNotNull())
@@ -72,7 +73,7 @@ def product_mix_stream(lines: DataFrame, skus: DataFrame, invoices: DataFrame, a
             "account_id", "company_name", join_names("names").alias("sku_types_purchased"))
         write_version(report, output, batch_id)
 
-    return (sets.writeStream.outputMode("complete").foreachBatch(publish)
+    return (sets.writeStream.outputMode("update").foreachBatch(publish)
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 
@@ -94,7 +95,7 @@ def late_payment_from_counts(counts: DataFrame, accounts: DataFrame, as_of: _dt.
 def late_payment_stream(invoices: DataFrame, accounts: DataFrame, as_of: _dt.date,
                         counts_output: str, report_output: str, checkpoint: str,
                         term_days: int = 30) -> StreamingQuery:
-    """Keep invoice counts per account and issue date; republish late payment per batch."""
+    """Keep invoice counts per account and issue date; each batch writes the accounts it changed."""
     counts = (
         invoices.where(F.col("account_id").isNotNull())
         .select("account_id", parse_issue_date("date_issued").alias("issued"))
@@ -103,11 +104,13 @@ def late_payment_stream(invoices: DataFrame, accounts: DataFrame, as_of: _dt.dat
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         write_version(batch, counts_output, batch_id)
-        stored = batch.sparkSession.read.parquet(f"{counts_output.rstrip('/')}/version={batch_id}")
+        spark = batch.sparkSession
+        changed = spark.read.parquet(f"{counts_output.rstrip('/')}/version={batch_id}").select("account_id").distinct()
+        stored = read_latest(spark, counts_output, "account_id", "issued").join(changed, "account_id", "left_semi")
         write_version(late_payment_from_counts(stored, accounts, as_of, term_days),
                       report_output, batch_id)
 
-    return (counts.writeStream.outputMode("complete").foreachBatch(publish)
+    return (counts.writeStream.outputMode("update").foreachBatch(publish)
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 
@@ -129,5 +132,5 @@ def change_rate_stream(changes: DataFrame, output: str, checkpoint: str) -> Stre
     def publish(batch: DataFrame, batch_id: int) -> None:
         write_version(batch, output, batch_id)
 
-    return (counts.writeStream.outputMode("complete").foreachBatch(publish)
+    return (counts.writeStream.outputMode("update").foreachBatch(publish)
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
