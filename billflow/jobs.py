@@ -25,6 +25,7 @@ from billflow.streaming import reports as stream_reports
 from billflow.streaming.common import read_latest, read_versions, run_until_caught_up, table_stream
 from billflow.sources.tables import (
     ACCOUNT_CHANGES,
+    ACCOUNT_DETAILS,
     ACCOUNTS,
     BILLING_TABLES,
     INBOUND_FILES,
@@ -539,16 +540,42 @@ def dedup_change_feed(spark: SparkSession, folder: str) -> DataFrame:
     return changefeed.read_deduplicated(spark, f"{run}/events", feed.columns)
 
 
-def stream_invoice_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    run = run_folder(spark, "stream_invoice_upsert")
-    base = read_table(spark, folder, INVOICES)
-    query = changefeed.upsert_stream(base, table_stream(spark, folder, INVOICE_CHANGES),
-                                     f"{run}/invoices_state", f"{run}/checkpoint")
+def _follow_feed(spark: SparkSession, folder: str, run: str, table: str, feed: str, key: str,
+                 values: list[str]) -> DataFrame:
+    """The current ``table`` after streaming its change feed to the end."""
+    base = read_table(spark, folder, table)
+    query = changefeed.upsert_stream(base, table_stream(spark, folder, feed), f"{run}/{table}_state",
+                                     f"{run}/{table}_checkpoint", key, values)
     run_until_caught_up(query)
-    state = read_versions(spark, f"{run}/invoices_state")
+    state = read_versions(spark, f"{run}/{table}_state")
     if state is None:
-        return base.dropDuplicates(["invoice_id"]).select("invoice_id", *changes.INVOICE_VALUES)
-    return changefeed.live_rows(state)
+        return base.dropDuplicates([key]).select(key, *values)
+    return changefeed.live_rows(state, key, values)
+
+
+def stream_invoice_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    return _follow_feed(spark, folder, run_folder(spark, "stream_invoice_upsert"), INVOICES, INVOICE_CHANGES,
+                        "invoice_id", changes.INVOICE_VALUES)
+
+
+def feed_driven_report_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Both change feeds streamed into current tables, and both reports published from those.
+
+    Returns each account's late payment at 31 December 2024 with its product mix.
+    """
+    run = run_folder(spark, "feed_driven_report_run")
+    current = {}
+    for table, feed, key, values in ((ACCOUNTS, ACCOUNT_CHANGES, "account_id", ACCOUNT_DETAILS),
+                                     (INVOICES, INVOICE_CHANGES, "invoice_id", changes.INVOICE_VALUES)):
+        sinks.write_parquet(_follow_feed(spark, folder, run, table, feed, key, values), f"{run}/{table}")
+        current[table] = spark.read.parquet(f"{run}/{table}")
+    accounts, invoices = current[ACCOUNTS], current[INVOICES]
+    late = receivables.late_payment(accounts, invoices, _dt.date(2024, 12, 31))
+    mix = purchases.product_mix(read_table(spark, folder, LINES), read_table(spark, folder, SKUS), invoices, accounts)
+    late, mix = (spark.read.parquet(sinks.publish_report(report, run, name)["parquet"])
+                 for report, name in ((late, "late_payment"), (mix, "product_mix")))
+    return late.join(mix.select("account_id", "sku_types_purchased"), "account_id", "left").select(
+        "account_id", "company_name", "total_late_invoices", "total_days_since_issue", "sku_types_purchased")
 
 
 def shared_contact_clusters(spark: SparkSession, folder: str) -> DataFrame:

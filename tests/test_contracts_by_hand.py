@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from billflow import jobs
-from billflow.functions import as_of_date
+from billflow.functions import address_key, as_of_date
 from billflow.operators import changes, payments, purchases, quality, receivables, sketches
 from billflow.sources.inbound import validate_files
 from billflow.sources.sinks import write_partitions
@@ -158,3 +158,20 @@ def test_stored_changes_bring_the_older_extract_up_to_date(spark, data_root):
     found = jobs.extract_changes(spark, folder).where("table_name = 'invoices'")
     n = {r.change: r.n for r in found.groupBy("change").agg(F.count("*").alias("n")).collect()}
     assert newer.count() == older.select("invoice_id").distinct().count() + n.get("added", 0) - n.get("removed", 0)
+
+
+def test_addresses_match_whatever_their_case(spark):
+    words = ["\u039f\u0394\u039f\u03a3 1", "\u03bf\u03b4\u03bf\u03c2  1", "\u03bf\u03b4\u03bf\u03c3 1 "]  # one Greek word, with capital, final and plain sigma
+    df = spark.createDataFrame([(w,) for w in words], "a string")
+    assert df.select(address_key("a")).distinct().count() == 1
+
+
+@pytest.mark.parametrize("name", ["odd", "sf0.001"])
+def test_reports_from_feeds_equal_those_from_merged_tables(spark, data_root, name):
+    folder = f"{data_root}/{name}"
+    accounts, invoices = jobs.apply_account_changes(spark, folder), jobs.apply_invoice_changes(spark, folder)
+    lines, skus = (spark.read.parquet(f"{folder}/{t}.parquet") for t in ("invoice_line_items", "skus"))
+    late = receivables.late_payment(accounts, invoices, dt.date(2024, 12, 31))
+    mix = {r.account_id: r.sku_types_purchased for r in purchases.product_mix(lines, skus, invoices, accounts).collect()}
+    want = [(*r, mix.get(r[0])) for r in rows(late, "account_id", "company_name", "total_late_invoices", "total_days_since_issue")]
+    assert rows(jobs.feed_driven_report_run(spark, folder)) == sorted(want, key=str) and want
