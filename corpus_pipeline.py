@@ -27,8 +27,22 @@ def readable(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def distinct(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document, the one with the smallest id, of each group of near duplicates."""
-    return docs.join(near_duplicates(docs).where("not kept").select("doc_id"), "doc_id", "left_anti")
+    """One row, the one with the smallest id, of each group of near duplicates.
+
+    Rows are told apart by a number of their own, so ids may repeat or be
+    missing; rows without an id come last in their group. Texts without words
+    are repeats only of others with the same id.
+    """
+    stored = f"{run_folder(spark, 'numbered_rows')}/rows"  # numbers must not change between reads
+    docs.withColumn("row", F.monotonically_increasing_id()).write.parquet(stored)
+    rows = spark.read.parquet(stored)
+    groups = near_duplicates(rows, id_col="row").withColumnRenamed("doc_id", "row")
+    repeats_id = (F.col("n_shingles") == 0) & F.col("doc_id").isNotNull()
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row"))
+    kept = (rows.select("row", "doc_id").join(groups, "row")
+            .groupBy(F.when(~repeats_id, F.col("component_id")), F.when(repeats_id, F.col("doc_id")))
+            .agg(first.alias("first")).select("first.row"))
+    return rows.join(kept, "row", "left_semi").select(docs.columns)
 
 
 def uncontaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
