@@ -123,6 +123,20 @@ def _spans(text: Column, rule: Rule, order: int) -> Column:
     return F.when(text.rlike(rule.pattern), found).otherwise(none)
 
 
+def _searched(texts: DataFrame, rules: tuple[Rule, ...]) -> DataFrame:
+    """The rows of ``texts`` (id, text and others) with the ``spans`` of their secrets."""
+    indexed = tuple(rule for rule in rules if trigram_query(rule.pattern))
+    found = texts.withColumn("kinds", F.array().cast("array<string>"))
+    if indexed:
+        candidates = _candidates(texts, indexed).withColumnRenamed("id", "candidate")
+        found = texts.join(candidates, F.col("id").eqNullSafe(F.col("candidate")), "left")
+    text = F.col("text")
+    spans = [_spans(text, rule, k) if rule not in indexed else
+             F.when(F.array_contains("kinds", rule.kind), _spans(text, rule, k)) for k, rule in enumerate(rules)]
+    none = F.array().cast("array<struct<start:int,rule:int,end:int,kind:string>>")
+    return found.select(*texts.columns, F.sort_array(F.concat(*[F.coalesce(s, none) for s in spans])).alias("spans"))
+
+
 def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES,
                  id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(doc_id long, spans array<struct<start, rule, end, kind>>) of every row.
@@ -133,17 +147,7 @@ def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES,
     one by one.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    indexed = tuple(rule for rule in rules if trigram_query(rule.pattern))
-    found = texts.withColumn("kinds", F.array().cast("array<string>"))
-    if indexed:
-        candidates = _candidates(texts, indexed).withColumnRenamed("id", "candidate")
-        found = texts.join(candidates, F.col("id").eqNullSafe(F.col("candidate")), "left")
-    text = F.col("text")
-    spans = [_spans(text, rule, k) if rule not in indexed else
-             F.when(F.array_contains("kinds", rule.kind), _spans(text, rule, k)) for k, rule in enumerate(rules)]
-    none = F.array().cast("array<struct<start:int,rule:int,end:int,kind:string>>")
-    return found.select(F.col("id").alias("doc_id"),
-                        F.sort_array(F.concat(*[F.coalesce(s, none) for s in spans])).alias("spans"))
+    return _searched(texts, rules).select(F.col("id").alias("doc_id"), "spans")
 
 
 def spans_text(spans: Column) -> Column:
@@ -163,3 +167,16 @@ def redact(text: Column, spans: Column, mask: str = "[secret]") -> Column:
 
     return F.aggregate(spans, F.struct(F.lit(0).alias("at"), F.lit("").alias("text")), add,
                        lambda held: F.concat(held["text"], F.substring(text, held["at"] + 1, F.lit(2**31 - 1))))
+
+
+def mask_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES, text_col: str = "text") -> DataFrame:
+    """Every row with the secrets in its text masked, and their number as ``n_secrets``.
+
+    A text is masked in the row in which it was searched, so rows need no id.
+    """
+    others = F.struct(*[c for c in docs.columns if c != text_col])
+    texts = docs.select(F.xxhash64(text_col).alias("id"), F.col(text_col).alias("text"), others.alias("others"))
+    text = F.when(F.size("spans") > 0, redact(F.col("text"), F.col("spans"))).otherwise(F.col("text"))
+    return _searched(texts, rules).select(
+        *[text.alias(c) if c == text_col else F.col("others")[c].alias(c) for c in docs.columns],
+        F.size("spans").alias("n_secrets"))

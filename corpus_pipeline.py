@@ -2,7 +2,8 @@
 
 Each stage takes ``(spark, docs, folder)``, where ``docs`` has the columns of
 the ``documents`` table and ``folder`` holds the other tables, and works on all
-that the stage before kept. ``run`` stores every stage's result and reads it
+that the stage before kept. Ids may repeat or be missing: each row is judged by
+its own text. ``run`` stores every stage's result and reads it
 back for the next, so a lost executor never costs more than one stage.
 """
 
@@ -16,14 +17,20 @@ from billflow.llm.byte_bpe import decode, encode, read_ranks
 from billflow.llm.decontaminate import contained_items
 from billflow.llm.neardup import near_duplicates
 from billflow.llm.quality import grade_documents
-from billflow.llm.secret_scan import find_secrets, redact
+from billflow.llm.secret_scan import mask_secrets
 from billflow.session import run_folder
 
 
+def _without(docs: DataFrame, found: DataFrame) -> DataFrame:
+    """The documents whose ``text_hash`` is not among the ids ``found``."""
+    return docs.join(found.select(F.col("doc_id").alias("text_hash")).distinct(), "text_hash", "left_anti").drop("text_hash")
+
+
 def readable(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that are likely to be readable; the model learns from the labelled ones among them."""
-    graded = grade_documents(docs, jobs.quality_model(docs, jobs.table(spark, folder, "labels")))
-    return docs.join(graded.where("tail < 0.5").select("doc_id").distinct(), "doc_id", "left_anti")
+    model = jobs.quality_model(docs, jobs.table(spark, folder, "labels"))
+    hashed = docs.withColumn("text_hash", F.xxhash64("text"))
+    return _without(hashed, grade_documents(hashed, model, id_col="text_hash").where("tail < 0.5"))
 
 
 def distinct(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -47,17 +54,15 @@ def distinct(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def uncontaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that hold no item of the benchmark."""
-    found = contained_items(docs, jobs.table(spark, folder, "benchmark"))
-    return docs.join(found.select("doc_id").distinct(), "doc_id", "left_anti")
+    hashed = docs.withColumn("text_hash", F.xxhash64("text"))
+    return _without(hashed, contained_items(hashed, jobs.table(spark, folder, "benchmark"), id_col="text_hash"))
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """All documents, with secrets masked in their texts."""
-    found = find_secrets(docs).where(F.size("spans") > 0).dropDuplicates(["doc_id"])
-    text = F.when(F.col("spans").isNull(), F.col("text")).otherwise(redact(F.col("text"), F.col("spans")))
-    return (docs.join(found, "doc_id", "left").withColumn("text", text)
-            .withColumn("n_chars", F.when(F.col("spans").isNull(), F.col("n_chars")).otherwise(F.length("text")))
-            .select(docs.columns))
+    masked = mask_secrets(docs)
+    n_chars = F.when(F.col("n_secrets") > 0, F.length("text")).otherwise(F.col("n_chars"))
+    return masked.withColumn("n_chars", n_chars).select(docs.columns)
 
 
 def tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
