@@ -4,7 +4,8 @@ A table turns every vector with three fast Hadamard rotations and files it
 under the signed axis that it then lies nearest to. A query looks into the
 buckets of its ``probes`` nearest axes in each table. Vectors of like norm are
 filed together, and a query looks through every such band, since a longer
-vector may win by its norm. What the buckets hold is compared exactly.
+vector may win by its norm. What the buckets hold is compared exactly. A query
+whose buckets hold too few vectors is compared with all of them.
 
 A bucket may hold a large share of all vectors, such as copies of one. It is
 therefore dealt into blocks of bounded size, of vectors as of queries, and each
@@ -21,6 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from billflow.llm.words import map_rows
+from billflow.session import run_folder
 
 #: Vectors, or queries, in one block of a bucket.
 BLOCK = 4096
@@ -82,33 +84,22 @@ def _filed(vectors: DataFrame, tables: int, probes: int) -> DataFrame:
     return map_rows(vectors, file, "id long, vector binary, size int, band int, place long")
 
 
-def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, tables: int = 12, probes: int = 8,
-                       id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
-    """The ``k`` vectors found with the largest inner product for each query, itself excepted.
+def _top(found: DataFrame, k: int) -> DataFrame:
+    """The ``k`` best of the vectors found for each query, with their ``rank``."""
+    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    return (found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
+            .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k))
 
-    ``vectors`` and ``queries`` share their columns. Returns (query_id long,
-    rank int from 1, vec_id long, score double); ties go to the smaller id.
-    Rows without an id, and vectors that are null, empty, zero or hold a null
-    or non-finite number, take no part; only vectors of one length are compared.
-    """
 
-    def valid(frame: DataFrame) -> DataFrame:
-        vector = F.col(vector_col).cast("array<double>")
-        finite = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf")))
-        return (frame.where(F.col(id_col).isNotNull() & finite & F.exists(vector, lambda x: x != 0))
-                .select(F.col(id_col).cast("long").alias("id"), vector.alias("vector")))
-
-    norm = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda s, x: s + x * x))
-    members = valid(vectors).withColumn("band", F.round(F.log2(norm)).cast("int"))
-    bands = members.select("band").distinct()  # powers of two of a double: 2,100 at most
-    filed = _filed(members, tables, 1)
-    asked = _filed(valid(queries).withColumn("band", F.lit(0)), tables, probes).drop("band").join(F.broadcast(bands))
-    bucket = ["size", "band", "place"]
+def _compared(filed: DataFrame, asked: DataFrame, bucket: list[str], k: int, few_buckets: bool = False) -> DataFrame:
+    """The ``k`` best vectors for each query among those ``filed`` in a bucket in which it is ``asked``."""
 
     def blocks(frame: DataFrame, name: str) -> DataFrame:
         return frame.groupBy(*bucket).agg(F.ceil(F.count("*") / BLOCK).cast("int").alias(name))
 
     counts = blocks(filed, "blocks").join(blocks(asked, "query_blocks"), bucket)
+    if few_buckets:  # their counts go to the vectors, which would else meet in as few tasks
+        counts = F.broadcast(counts)
 
     def dealt(frame: DataFrame, own: str, others: str, is_query: bool) -> DataFrame:
         """Rows of a bucket's block for each block of the other kind."""
@@ -127,9 +118,11 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, tabl
             return None
         (query_ids, query), (ids, held) = [
             (np.array([i for i, _ in s]), np.array([np.frombuffer(v) for _, v in s])) for s in sides]
+        ids, starts = np.unique(ids, return_index=True)
         found: tuple[list, list, list] = ([], [], [])
         for start in range(0, len(query), 256):
-            scores = inner_products(query[start:start + 256], held)
+            # of rows that repeat an id, the best counts
+            scores = np.maximum.reduceat(inner_products(query[start:start + 256], held), starts, axis=1)
             for query_id, row in zip(query_ids[start:], scores):
                 row[ids == query_id] = -np.inf
                 if len(row) > k:  # all that tie with the k-th stay until ids decide
@@ -155,8 +148,34 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, tabl
         if (made := best(held)) is not None:
             yield made
 
-    found = (units.mapInArrow(compare, "query_id long, vec_id long, score double")
-             .groupBy("query_id", "vec_id").agg(F.max("score").alias("score")))
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return (found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
-            .select("query_id", "rank", "vec_id", "score"))
+    return _top(units.mapInArrow(compare, "query_id long, vec_id long, score double"), k)
+
+
+def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, tables: int = 12, probes: int = 8,
+                       id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
+    """The ``k`` vectors found with the largest inner product for each query, itself excepted.
+
+    A query gets fewer only where there are no more. ``vectors`` and ``queries`` share their columns. Returns (query_id long,
+    rank int from 1, vec_id long, score double); ties go to the smaller id.
+    Rows without an id, and vectors that are null, empty, zero or hold a null
+    or non-finite number, take no part; only vectors of one length are compared.
+    """
+
+    def valid(frame: DataFrame) -> DataFrame:
+        vector = F.col(vector_col).cast("array<double>")
+        finite = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf")))
+        return (frame.where(F.col(id_col).isNotNull() & finite & F.exists(vector, lambda x: x != 0))
+                .select(F.col(id_col).cast("long").alias("id"), vector.alias("vector")))
+
+    norm = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda s, x: s + x * x))
+    members = valid(vectors).withColumn("band", F.round(F.log2(norm)).cast("int"))
+    bands = members.select("band").distinct()  # powers of two of a double: 2,100 at most
+    filed = _filed(members, tables, 1)
+    asked = _filed(valid(queries).withColumn("band", F.lit(0)), tables, probes).drop("band").join(F.broadcast(bands))
+    stored = f"{run_folder(vectors.sparkSession, 'neighbours')}/in_buckets"
+    _compared(filed, asked, ["size", "band", "place"], k).write.parquet(stored)
+    found = vectors.sparkSession.read.parquet(stored)
+    enough = found.where(F.col("rank") == k).select(F.col("query_id").alias("id"))
+    short = valid(queries).join(enough, "id", "left_anti").withColumn("band", F.lit(0))
+    rest = _compared(_filed(members, 1, 1), _filed(short, 1, 1), ["size"], k, few_buckets=True)
+    return _top(found.unionByName(rest), k).select("query_id", "rank", "vec_id", "score")

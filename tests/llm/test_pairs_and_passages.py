@@ -96,5 +96,18 @@ def test_neighbours_find_most_and_order_ties_by_id(spark):
     assert [got[120][k] for k in range(1, 11)] == list(range(99, 109))
 
 
+def test_neighbours_are_all_found_where_buckets_hold_too_few(spark):
+    random = np.random.default_rng(5)
+    few = random.normal(size=(6, 64))
+    tight = few[0] + 0.01 * random.normal(size=(200, 64))
+    for vectors, queries, want in ((few, range(6), 5), (np.vstack([tight, -few[:1]]), [200], 20)):
+        rows = [(i, v.tolist()) for i, v in enumerate(vectors)] * 25  # repeated rows take no places
+        frame = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+        rows = nearest_neighbours(frame, frame.where(frame.vec_id.isin(list(queries)))).collect()
+        for i in queries:
+            best = [int(j) for j in np.argsort(-(vectors @ vectors[i])) if j != i][:20]
+            assert [r.vec_id for r in sorted(rows, key=lambda r: r.rank) if r.query_id == i] == best and len(best) == want
+
+
 def test_empty_tables(nothing, docs):
     assert near_duplicates(nothing).count() == remove_repeats(nothing).count() == 0
