@@ -13,6 +13,7 @@ with the items and counted exactly, so a full bitmap costs time, not results.
 from __future__ import annotations
 
 import numpy as np
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,7 +24,10 @@ BITMAP_BITS = 1 << 24
 
 
 def _shingled_items(items: DataFrame, length: int, containment: float, id_col: str, text_col: str) -> DataFrame:
-    """(item_id, size, shingle, in_sketch) of each item with at least ``length`` words."""
+    """(item_id, item_text, size, shingle, in_sketch) of each item with at least ``length`` words.
+
+    ``item_text`` is a hash that tells apart the texts of items that share an id.
+    """
 
     def sets(c: dict) -> dict:
         found = [np.unique(run_hashes(word_hashes(t), length)) for t in c["text"].to_pylist()]
@@ -32,12 +36,15 @@ def _shingled_items(items: DataFrame, length: int, containment: float, id_col: s
         # sizes from 2**k to 2**(k+1)-1 share a partition and the sketch its largest size needs
         largest = np.array([(1 << int(n).bit_length()) - 1 for n in sizes])
         sketch = np.floor(largest * (1 - containment) + 1e-9) + 1
+        names = np.array([xxhash.xxh3_64_intdigest(t or b"") for t in c["text"].to_pylist()], np.uint64)
         return {"item_id": np.repeat(np.array(c["id"].to_pylist(), np.int64), sizes),
+                "item_text": np.repeat(names.view(np.int64), sizes),
                 "size": np.repeat(sizes, sizes), "shingle": np.concatenate(found).view(np.int64),
                 "in_sketch": rank < np.repeat(sketch, sizes)}
 
     texts = id_and_text(items.withColumn(text_col, lower_ascii(text_col)), id_col, text_col)
-    return map_rows(texts.dropDuplicates(["id"]), sets, "item_id long, size long, shingle long, in_sketch boolean")
+    return map_rows(texts.dropDuplicates(["id", "text"]), sets,
+                    "item_id long, item_text long, size long, shingle long, in_sketch boolean")
 
 
 def _bitmap(shingles: DataFrame) -> np.ndarray:
@@ -58,7 +65,8 @@ def contained_items(docs: DataFrame, items: DataFrame, length: int = 5, containm
 
     Words are compared with A-Z in lower case. Items of fewer than ``length``
     words, or without text, cannot be told from chance and are never found;
-    rows without an id are left out; repeated rows count once.
+    rows without an id are left out; repeated rows count once. Items that share an
+    id but not their text are searched one by one, and each one found has a row.
     """
     spark = docs.sparkSession
     shingled = _shingled_items(items, length, containment, item_id_col, item_text_col).cache()
@@ -82,7 +90,7 @@ def contained_items(docs: DataFrame, items: DataFrame, length: int = 5, containm
     texts = id_and_text(docs.withColumn(text_col, lower_ascii(text_col)), id_col, text_col)
     hits = map_rows(texts, scan, "doc_id long, shingle long").distinct()
     return (hits.join(shingled, "shingle")
-            .groupBy("doc_id", "item_id")
+            .groupBy("doc_id", "item_id", "item_text")
             .agg(F.count("*").alias("n_shared"), F.first("size").alias("n_item"),
                  F.max("in_sketch").alias("candidate"))
             .where(F.col("candidate") & (F.col("n_shared") >= containment * F.col("n_item") - 1e-9))

@@ -75,6 +75,14 @@ def test_benchmark_items_equal_exact_containment(spark, docs, texts):
     assert contained_items(docs, frame.where("false")).count() == 0
 
 
+def test_benchmark_items_that_share_an_id_are_all_found(spark):
+    first, second = "one two three four five six seven", "red green blue black white grey"
+    items = spark.createDataFrame([(0, first), (0, second), (0, second)], "item_id long, text string")
+    docs = spark.createDataFrame([(1, f"a {first}"), (2, f"{second} b"), (3, "one two three four five red green blue")],
+                                 "doc_id long, text string")
+    assert sorted(tuple(r) for r in contained_items(docs, items).collect()) == [(1, 0, 3, 3, 1.0), (2, 0, 2, 2, 1.0)]
+
+
 def test_neighbours_find_most_and_order_ties_by_id(spark):
     random = np.random.default_rng(3)
     vectors = random.normal(size=(600, 24)) * random.choice([0.3, 1, 5], (600, 1))
