@@ -208,8 +208,11 @@ def near_duplicates(docs: DataFrame, length: int = 5, percent: int = 80,
     n_shingles long, component_id long (the smallest doc_id of its group) and
     kept boolean (whether it is that document). Null, empty and blank texts
     have no shingles and link with nothing; rows without an id are left out;
-    of rows that repeat an id, one stands for all.
+    of rows that repeat an id, one stands for all. ``percent`` must be 50 or
+    more: only sets of which none is more than twice as large are compared.
     """
+    if percent < 50:
+        raise ValueError(f"percent must be 50 or more, not {percent}")
     spark = docs.sparkSession
     folder = run_folder(spark, "near_duplicates")
     texts = id_and_text(docs.withColumn(text_col, lower_ascii(text_col)), id_col, text_col)

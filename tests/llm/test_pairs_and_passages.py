@@ -3,6 +3,7 @@
 from itertools import combinations
 
 import numpy as np
+import pytest
 
 from billflow.llm import neardup
 from billflow.llm.decontaminate import contained_items
@@ -40,6 +41,11 @@ def test_near_duplicates_dealt_into_many_blocks(docs, texts, monkeypatch):
     assert got == plain_groups(texts, 3, 85)
 
 
+def test_near_duplicates_refuse_thresholds_that_would_lose_links():
+    with pytest.raises(ValueError, match="50 or more"):
+        near_duplicates(None, percent=49)
+
+
 def test_signatures_within_the_distance_share_a_key():
     random = np.random.default_rng(1)
     for errors in (0, 5, 17, 22, 31):
