@@ -3,7 +3,7 @@
 A window is ``window`` consecutive words of one document. A word goes when a
 window that covers it also starts in a document with a smaller id.
 
-Windows are compared level by level, each twice as long as the last. At half
+Windows are compared at two levels, half their length and all of it. At half
 the length, a document offers only the smallest run hash of each window: equal
 windows hold equal runs and so offer the same one, which leaves about one word
 in thirteen to shuffle and loses no repeat. Only windows whose smallest run
