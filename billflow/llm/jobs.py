@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from billflow.llm.byte_bpe import decode, encode, read_ranks
 from billflow.llm.decontaminate import contained_items
+from billflow.llm.divergence import source_divergence
+from billflow.llm.language_id import fit_languages, identify_language
 from billflow.llm.neardup import near_duplicates
 from billflow.llm.neighbours import nearest_neighbours
 from billflow.llm.quality import QualityModel, fit_quality, grade_documents
@@ -22,6 +24,7 @@ from billflow.llm.substrings import remove_repeats
 from billflow.llm.token_counts import count_tokens
 from billflow.llm.token_files import read_token_files, write_token_files
 from billflow.llm.toxicity import fit_toxicity, score_toxicity
+from billflow.llm.whitening import fit_whitening, whiten
 from billflow.session import run_folder
 
 
@@ -107,3 +110,27 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     model = fit_toxicity(documents, table(spark, folder, "labels").where(~held_out))
     return score_toxicity(documents, model).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def embedding_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Each embedding's 16 components of most variance, without correlation, and how far it lies from the mean."""
+    vectors = table(spark, folder, "embeddings")
+    model = fit_whitening(vectors, components=16)
+    explained = F.lit(model.explained).cast("array<double>")
+    return whiten(vectors, model).select(
+        "vec_id", F.posexplode("whitened").alias("place", "whitened"), "deviation").select(
+        "vec_id", (F.col("place") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"), "deviation", "whitened",
+        F.get(explained, F.col("place")).alias("explained"), F.lit(model.identity_error).alias("identity_error"))
+
+
+def document_source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the terms of each source are from those of others in its language, and its 200 most telling terms."""
+    return source_divergence(table(spark, folder, "documents"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's language, by a model that never saw a fifth of the documents."""
+    documents = table(spark, folder, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(False))
+    return identify_language(documents, fit_languages(documents.where(~held_out))).select(
+        "doc_id", held_out.alias("held_out"), "lang_pred", "score")
