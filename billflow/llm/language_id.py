@@ -143,25 +143,29 @@ def fit_languages(docs: DataFrame, texts_per_language: int = 500, id_col: str =
 
     Rows are drawn by a hash of their id; one in five of them sets the
     temperature. How many texts hold an n-gram is counted over all rows. Rows
-    without an id or language take no part, and null texts count as empty. The
-    driver gets the n-gram shares of the sample, not its texts.
+    without an id or language take no part, null texts count as empty, and of
+    rows that repeat an id the sample has one. The driver gets the n-gram
+    shares of the sample, not its texts.
     """
     texts = docs.select(F.col(id_col).alias("id"), F.col(lang_col).cast("string").alias("lang"), F.col(text_col).alias("text")) \
         .where(F.col("id").isNotNull() & F.col("lang").isNotNull())
     n_texts, held_by = _text_counts(texts)
     rarity = np.log((1 + n_texts) / (1 + held_by)) + 1
-    by_hash = Window.partitionBy("lang").orderBy(F.xxhash64("id"), "id")
-    drawn = texts.select("id", "lang").distinct().withColumn("place", F.row_number().over(by_hash)).where(
-        F.col("place") <= texts_per_language)
+    order = [F.xxhash64("id"), F.col("id")]
+    drawn = texts.select("id", "lang", (F.spark_partition_id() % 1000).alias("some"))
+    for group in (["lang", "some"], ["lang"]):  # a language is first drawn from in parts, so that no task gets too many rows
+        drawn = drawn.withColumn("place", F.row_number().over(Window.partitionBy(*group).orderBy(*order))).where(
+            F.col("place") <= texts_per_language)
+    drawn = drawn.groupBy("id", "lang").agg(F.min("place").alias("place"))
+    chosen = texts.join(F.broadcast(drawn), ["id", "lang"]).groupBy("lang", "place").agg(F.min("text").alias("text"))
 
     def describe(c: dict) -> dict:
         found = [frequencies(t) for t in c["text"].to_pylist()]
         return {"lang": c["lang"], "place": c["place"], "buckets": [b.tobytes() for b, _ in found],
                 "shares": [s.tobytes() for _, s in found]}
 
-    sample = map_rows(texts.join(F.broadcast(drawn), ["id", "lang"]).select("lang", "place", "text"), describe,
-                      "lang string, place int, buckets binary, shares binary").toArrow()
-    sample = sample.sort_by([("place", "ascending"), ("lang", "ascending"), ("shares", "ascending")])
+    sample = map_rows(chosen, describe, "lang string, place int, buckets binary, shares binary").toArrow()
+    sample = sample.sort_by([("place", "ascending"), ("lang", "ascending")])
     languages = sorted(set(sample["lang"].to_pylist()))
     target = np.array([languages.index(x) for x in sample["lang"].to_pylist()], int)
     described = []
