@@ -290,7 +290,10 @@ def source_divergence(docs: DataFrame, least_documents: int = 3, terms_per_sourc
     every = "inline(flatten(transform(sequence(0, blocks - 1), x -> transform(sequence(x, blocks - 1), y -> struct(x AS first, y AS second)))))"
     terms = (kept.join(groups.select("lang", "blocks", "chunks").distinct(), "lang")
              .select("lang", "term", "in_lang", "held", F.pmod(F.xxhash64("term"), "chunks").cast("int").alias("chunk"), F.expr(every)))
-    compared = (sources.unionByName(terms, allowMissingColumns=True).groupBy("lang", "chunk", "first", "second")
+    unit = ["lang", "chunk", "first", "second"]
+    compared = (sources.unionByName(terms, allowMissingColumns=True)
+                .repartition(*unit)  # else all of a language could stay in the task that joined it
+                .groupBy(*unit)
                 .applyInArrow(_compare_with(terms_per_source), "lang string, source string, part string, item string, value long")
                 .groupBy("lang", "source", "part", "item").agg(F.sum("value").alias("value")))
     by_value = Window.partitionBy("lang", "source", "part").orderBy(F.desc("value"), "item")
