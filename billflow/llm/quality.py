@@ -102,14 +102,20 @@ def fit_quality(docs: DataFrame, ratings: DataFrame, sample: int = 6000, id_col:
     drawn = (ratings.select(F.col(id_col).alias("rated"), F.col(grade_col).cast("int").alias("grade"))
              .where("grade >= 0").orderBy(F.xxhash64("rated"), "rated").limit(sample))
     rows = id_and_text(docs, id_col, text_col).join(F.broadcast(drawn), F.col("id") == F.col("rated"))
-    table = map_rows(rows.select("id", "grade", "text"),
-                     lambda c: {"id": c["id"], "grade": c["grade"],
-                                "means": [feature_means(t).tobytes() for t in c["text"].to_pylist()]},
-                     "id long, grade int, means binary").toArrow().sort_by("id")
+    def describe(c: dict) -> dict:
+        found = [feature_means(t) for t in c["text"].to_pylist()]
+        places = [np.flatnonzero(m).astype(np.int32) for m in found]
+        return {"id": c["id"], "grade": c["grade"], "places": [p.tobytes() for p in places],
+                "means": [m[p].tobytes() for m, p in zip(found, places)]}
+
+    table = map_rows(rows.select("id", "grade", "text"), describe,
+                     "id long, grade int, places binary, means binary").toArrow().sort_by("id")
     grades = table["grade"].to_numpy()
     if len(np.unique(grades)) < 2:
         return QualityModel(np.zeros(BUCKETS + 1, np.float32), np.array([-60.0]))
-    means = np.stack([np.frombuffer(m.as_buffer(), np.float32) for m in table["means"]])
+    means = np.zeros((len(grades), BUCKETS + 1), np.float32)
+    for row, places, values in zip(means, table["places"], table["means"]):
+        row[np.frombuffer(places.as_buffer(), np.int32)] = np.frombuffer(values.as_buffer(), np.float32)
     return train(means, grades)
 
 
