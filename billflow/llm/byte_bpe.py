@@ -33,7 +33,7 @@ BUCKETS = 1 << 17
 OPEN, CLOSE = "\x01", "\x02"
 _MARKS = {1: "\u0101", 2: "\u0102"}
 #: Characters of text whose distinct words are encoded together.
-BATCH_CHARACTERS = 32_000_000
+BATCH_CHARACTERS = 8_000_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
