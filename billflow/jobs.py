@@ -19,8 +19,8 @@ from billflow.functions import as_of_date, parse_issue_date
 from billflow.operators import changes, clusters, payments, purchases, quality, receivables, sketches
 from billflow.plans import snapshots
 from billflow.session import run_folder
-from billflow.sources import inbound, sinks
-from billflow.streaming import changefeed
+from billflow.sources import inbound, landings, sinks
+from billflow.streaming import changefeed, mix_history
 from billflow.streaming import reports as stream_reports
 from billflow.streaming.common import read_latest, read_versions, run_until_caught_up, table_stream
 from billflow.sources.tables import (
@@ -29,6 +29,7 @@ from billflow.sources.tables import (
     ACCOUNTS,
     BILLING_TABLES,
     INBOUND_FILES,
+    INBOUND_RESENDS,
     INVOICE_CHANGES,
     INVOICES,
     LINES,
@@ -313,6 +314,11 @@ def late_arrival_report(spark: SparkSession, folder: str) -> DataFrame:
     })
 
 
+def invoice_account_at_issue(spark: SparkSession, folder: str) -> DataFrame:
+    """Every invoice with the account details that were valid when it was issued."""
+    return changes.invoice_accounts_at_issue(*[read_table(spark, folder, n) for n in (INVOICES, ACCOUNTS, ACCOUNT_CHANGES)])
+
+
 # Sketches, samples and previews ----------------------------------------------
 
 def approx_distinct_products(spark: SparkSession, folder: str) -> DataFrame:
@@ -397,6 +403,23 @@ def schema_evolution_union(spark: SparkSession, folder: str) -> DataFrame:
     return inbound.union_by_header(read_table(spark, folder, INBOUND_FILES), "invoice_line_items")
 
 
+def _landed_files(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, INBOUND_FILES).unionByName(read_table(spark, folder, INBOUND_RESENDS))
+
+
+def inbound_duplicate_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed files that repeat records of earlier files of their table."""
+    return landings.duplicate_files(_landed_files(spark, folder))
+
+
+def inbound_load_run(spark: SparkSession, folder: str) -> DataFrame:
+    """The first files loaded into the billing tables, then the re-sent ones; every record that the tables hold."""
+    root = run_folder(spark, "inbound_load_run")
+    landings.load_new_files(read_table(spark, folder, INBOUND_FILES), root)
+    landings.load_new_files(_landed_files(spark, folder), root)
+    return landings.loaded_records(spark, root)
+
+
 # Building blocks of the reports --------------------------------------------------
 
 def csv_sink(spark: SparkSession, folder: str) -> DataFrame:
@@ -558,6 +581,17 @@ def stream_invoice_upsert(spark: SparkSession, folder: str) -> DataFrame:
                         "invoice_id", changes.INVOICE_VALUES)
 
 
+def product_mix_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Since when and until when each account held each product name, by streaming the invoice change feed."""
+    run = run_folder(spark, "product_mix_history")
+    lines, skus, invoices, accounts = _four(spark, folder)
+    sinks.write_parquet(mix_history.invoice_names(lines, skus), f"{run}/names")
+    query = mix_history.mix_history_stream(table_stream(spark, folder, INVOICE_CHANGES), invoices,
+                                           spark.read.parquet(f"{run}/names"), accounts, run, f"{run}/checkpoint")
+    run_until_caught_up(query)
+    return mix_history.mix_history(spark, run)
+
+
 def feed_driven_report_run(spark: SparkSession, folder: str) -> DataFrame:
     """Both change feeds streamed into current tables, and both reports published from those.
 

@@ -21,6 +21,7 @@ INVOICE_CHANGES = "invoice_changes"
 PAYMENTS = "payments"
 ACCOUNT_CHANGES = "account_changes"
 INBOUND_FILES = "inbound_files"
+INBOUND_RESENDS = "inbound_resends"
 
 # Columns each billing table must carry, by table name.
 REQUIRED_COLUMNS: dict[str, list[str]] = {
