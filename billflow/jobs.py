@@ -538,12 +538,11 @@ def stream_product_mix(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def incremental_late_payment(spark: SparkSession, folder: str) -> DataFrame:
+    """Late payment at today's date, from invoice counts that a stream keeps current."""
     run = run_folder(spark, "incremental_late_payment")
-    query = stream_reports.late_payment_stream(
-        table_stream(spark, folder, INVOICES), read_table(spark, folder, ACCOUNTS),
-        as_of_date(spark), f"{run}/invoice_counts", f"{run}/late_payment", f"{run}/checkpoint")
-    run_until_caught_up(query)
-    return read_latest(spark, f"{run}/late_payment", "account_id")
+    run_until_caught_up(stream_reports.late_payment_stream(
+        table_stream(spark, folder, INVOICES), f"{run}/invoice_counts", f"{run}/checkpoint"))
+    return stream_reports.current_late_payment(f"{run}/invoice_counts", read_table(spark, folder, ACCOUNTS), as_of_date(spark))
 
 
 def change_rate_by_hour(spark: SparkSession, folder: str) -> DataFrame:

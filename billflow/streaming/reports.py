@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from billflow.functions import age_in_days, join_names, late_flag, parse_issue_date
 from billflow.operators.purchases import PRICE_DECIMAL
 from billflow.operators.receivables import attach_accounts
-from billflow.streaming.common import read_latest, write_version
+from billflow.streaming.common import newest_rows, read_latest, write_version
 
 ENRICHED_COLUMNS = ["invoice_id", "item_id", "quantity", "item_name", "item_description",
                     "item_cost_price", "item_retail_price"]
@@ -92,10 +92,8 @@ def late_payment_from_counts(counts: DataFrame, accounts: DataFrame, as_of: _dt.
     return attach_accounts(summary, accounts)
 
 
-def late_payment_stream(invoices: DataFrame, accounts: DataFrame, as_of: _dt.date,
-                        counts_output: str, report_output: str, checkpoint: str,
-                        term_days: int = 30) -> StreamingQuery:
-    """Keep invoice counts per account and issue date; each batch writes the accounts it changed."""
+def late_payment_stream(invoices: DataFrame, counts_output: str, checkpoint: str) -> StreamingQuery:
+    """Keep invoice counts per account and issue date, for :func:`current_late_payment`; each batch writes what it changed."""
     counts = (
         invoices.where(F.col("account_id").isNotNull())
         .select("account_id", parse_issue_date("date_issued").alias("issued"))
@@ -103,17 +101,24 @@ def late_payment_stream(invoices: DataFrame, accounts: DataFrame, as_of: _dt.dat
     )
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        write_version(batch, counts_output, batch_id)
-        spark = batch.sparkSession
-        changed = spark.read.parquet(f"{counts_output.rstrip('/')}/version={batch_id}").select("account_id").distinct()
-        stored = read_latest(spark, counts_output, "account_id", "issued").join(changed, "account_id", "left_semi")
-        write_version(late_payment_from_counts(stored, accounts, as_of, term_days),
-                      report_output, batch_id)
+        write_version(batch, counts_output, batch_id, lambda stored: newest_rows(stored, "account_id", "issued"))
 
     return (counts.writeStream.outputMode("update").foreachBatch(publish)
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 
+def current_late_payment(counts_output: str, accounts: DataFrame, as_of: _dt.date, term_days: int = 30) -> DataFrame:
+    """The late-payment report of all invoices streamed so far, aged to ``as_of``.
+
+    It is derived from the stored counts whenever it is read, so accounts
+    without new invoices age too.
+    """
+    counts = read_latest(accounts.sparkSession, counts_output, "account_id", "issued")
+    if counts is None:
+        counts = accounts.sparkSession.createDataFrame([], "account_id long, issued date, n long")
+    return late_payment_from_counts(counts, accounts, as_of, term_days)
+
+
 def change_rate_stream(changes: DataFrame, output: str, checkpoint: str) -> StreamingQuery:
     """Distinct change events per commit hour and operation, over the whole feed.
 
