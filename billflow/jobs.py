@@ -20,7 +20,7 @@ from billflow.operators import changes, clusters, payments, purchases, quality,
 from billflow.plans import snapshots
 from billflow.session import run_folder
 from billflow.sources import inbound, landings, sinks
-from billflow.streaming import changefeed, mix_history
+from billflow.streaming import changefeed, mix_history, payment_match
 from billflow.streaming import reports as stream_reports
 from billflow.streaming.common import read_latest, read_versions, run_until_caught_up, table_stream
 from billflow.sources.tables import (
@@ -319,6 +319,12 @@ def invoice_account_at_issue(spark: SparkSession, folder: str) -> DataFrame:
     return changes.invoice_accounts_at_issue(*[read_table(spark, folder, n) for n in (INVOICES, ACCOUNTS, ACCOUNT_CHANGES)])
 
 
+def late_payment_restatements(spark: SparkSession, folder: str) -> DataFrame:
+    """Past daily late-payment figures that changes arriving later have made wrong, from 2021 to 2024."""
+    return changes.late_payment_restatements(read_table(spark, folder, INVOICES), read_table(spark, folder, INVOICE_CHANGES),
+                                             _dt.date(2021, 1, 31), _dt.date(2024, 12, 31))
+
+
 # Sketches, samples and previews ----------------------------------------------
 
 def approx_distinct_products(spark: SparkSession, folder: str) -> DataFrame:
@@ -545,6 +551,15 @@ def incremental_late_payment(spark: SparkSession, folder: str) -> DataFrame:
     return stream_reports.current_late_payment(f"{run}/invoice_counts", read_table(spark, folder, ACCOUNTS), as_of_date(spark))
 
 
+def stream_payment_match(spark: SparkSession, folder: str) -> DataFrame:
+    """Paid, unpaid and unidentified items, from invoices and payments streamed to their end."""
+    run = run_folder(spark, "stream_payment_match")
+    run_until_caught_up(payment_match.match_stream(
+        table_stream(spark, folder, INVOICES), table_stream(spark, folder, PAYMENTS), f"{run}/matches", f"{run}/checkpoint"))
+    return payment_match.matched_and_open(
+        spark.read.schema(payment_match.MATCHES).parquet(f"{run}/matches"), read_table(spark, folder, INVOICES), read_table(spark, folder, PAYMENTS))
+
+
 def change_rate_by_hour(spark: SparkSession, folder: str) -> DataFrame:
     run = run_folder(spark, "change_rate_by_hour")
     query = stream_reports.change_rate_stream(

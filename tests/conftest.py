@@ -17,7 +17,7 @@ def spark():
     )
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="billflow-tests-"))
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="billflow-tests-"))
     yield session
 
 

@@ -5,6 +5,8 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from billflow import jobs
+from billflow.functions import address_key
 from billflow.operators import quality
 from billflow.sources import csv_files, sinks
 from billflow.sources.tables import REQUIRED_COLUMNS
@@ -97,3 +99,41 @@ def test_partitioned_write_replaces_only_touched_months(spark, scratch):
     assert counts == {"2024-01": 1, "2024-02": 1, None: 1}
     feb = spark.read.parquet(path).where(F.col("issue_month") == "2024-02").first()
     assert feb.invoice_id == 4
+
+
+def test_csv_parts_whose_headers_differ_fail(spark, scratch):
+    for name, text in (("a", "a,b\n1,2\n"), ("b", "b,a\n2,1\n")):
+        with open(os.path.join(scratch, f"{name}.csv"), "w") as f:
+            f.write(text)
+    for multi_line in (True, False):
+        with pytest.raises(Exception, match="b.csv"):
+            csv_files.read_csv(spark, scratch, multi_line).collect()
+
+
+def test_inferred_types_follow_the_values(spark, scratch):
+    path = os.path.join(scratch, "skus.csv")
+    with open(path, "w") as f:
+        f.write('name,price,units,sold\n"a, b",1.5,3,2024-01-02\nc,2,,2024-02-03\n')
+    got = csv_files.read_csv_inferred(spark, path)
+    assert got.dtypes == [("name", "string"), ("price", "double"), ("units", "int"), ("sold", "date")]
+    assert [tuple(r)[:3] for r in got.collect()] == [("a, b", 1.5, 3), ("c", 2.0, None)]
+
+
+def test_column_jobs_keep_values_and_order(spark, scratch):
+    spark.createDataFrame([(1, 7, " 2024-01-02"), (2, None, "N/A")], "invoice_id long, account_id long, date_issued string") \
+        .write.parquet(f"{scratch}/invoices.parquet")
+    spark.createDataFrame([(7, "Acme", "1 Main\nSt", "F")], "account_id long, company_name string, company_address string, gender string") \
+        .write.parquet(f"{scratch}/accounts.parquet")
+    derived = jobs.derive_column(spark, scratch)
+    assert derived.columns == ["invoice_id", "account_id", "date_issued", "issued"]
+    assert sorted((r[0], str(r[3])) for r in derived.collect()) == [(1, "2024-01-02"), (2, "None")]
+    assert jobs.drop_column(spark, scratch).first().asDict() == {"account_id": 7, "company_name": "Acme", "gender": "F"}
+    renamed = jobs.rename_column(spark, scratch)
+    assert renamed.columns == ["invoice_id", "account_id", "raw_date_issued"]
+    assert sorted(map(tuple, renamed.collect())) == [(1, 7, " 2024-01-02"), (2, None, "N/A")]
+
+
+def test_addresses_match_whatever_form_a_letter_has(spark):
+    pairs = [("\u1c80", "\u0432"), ("\u0345", "\u03b9"), ("\u1fbe", "\u0399"), ("\u1c88", "\ua64a"), ("\u03c2", "\u03a3")]
+    got = spark.createDataFrame(pairs, "a string, b string").select(address_key("a"), address_key("b")).collect()
+    assert all(a == b for a, b in got)
