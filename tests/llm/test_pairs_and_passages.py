@@ -74,8 +74,12 @@ def test_benchmark_items_equal_exact_containment(spark, docs, texts):
     items = {1: " ".join(texts[3].split()[5:75]), 2: " ".join(texts[10].split()[:30]) + " unknown words follow here now",
              3: "four words are few", 4: None, 5: "none of this occurs in any text at all"}
     frame = spark.createDataFrame(list(items.items()), "item_id long, text string")
-    sets = {i: runs(t, 5) for i, t in items.items() if len((t or "").split()) >= 5}
-    want = {(d, i) for d, t in texts.items() for i, s in sets.items() if len(s & runs(t, 5)) >= 0.8 * len(s)}
+    items |= {6: " ".join(texts[3].split()[7:10]).upper(), 7: texts[10].split()[3], 8: " "}  # too short for a shingle
+    frame = spark.createDataFrame(list(items.items()), "item_id long, text string")
+    lengths = {i: min(5, len((t or "").split())) for i, t in items.items()}
+    want = {(d, i) for d, t in texts.items() for i, n in lengths.items()
+            if n and len(own := (t or "").split()) >= n and len(runs(items[i], n) & runs(" ".join(own), n)) >= 0.8 * len(runs(items[i], n))}
+    assert {(3, 6), (10, 7)} <= want
     got = {(r.doc_id, r.item_id) for r in contained_items(docs, frame).collect()}
     assert got == want and len(want) > 5
     assert contained_items(docs, frame.where("false")).count() == 0
