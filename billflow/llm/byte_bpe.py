@@ -28,12 +28,12 @@ from billflow.llm.subwords import gather, parts, spelt
 _S = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: How texts are cut into words before merges; white space is spelt out, as libraries differ on \s.
 WORDS = regex.compile(rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{_S}\p{{L}}\p{{N}}]+|[{_S}]+(?![^{_S}])|[{_S}]+")
-BUCKETS = 1 << 17
+BUCKETS = 1 << 16
 #: Marks around a symbol, and what stands for these two bytes themselves.
 OPEN, CLOSE = "\x01", "\x02"
 _MARKS = {1: "\u0101", 2: "\u0102"}
 #: Characters of text whose distinct words are encoded together.
-BATCH_CHARACTERS = 8_000_000
+BATCH_CHARACTERS = 4_000_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -48,16 +48,15 @@ def _characters(data: bytes) -> str:
 
 
 def _merge_map(ranks: dict[bytes, int]) -> Column:
-    """Buckets of maps from each token to its rank, the two tokens that it merges, if any, and their result."""
-    buckets: list[dict] = [{} for _ in range(BUCKETS)]
+    """Buckets of maps from each token to its rank and the pair of tokens that it merges, if any."""
+    buckets = [""] * BUCKETS  # the entries of each map as JSON
     for token, rank in ranks.items():
         characters, entry = _characters(token), {"rank": rank}
         if len(token) > 1:
             entry["pair"] = "".join(f"{OPEN}{_characters(half)}{CLOSE}" for half in _merged(token, ranks, rank))
-            entry["whole"] = f"{OPEN}{characters}{CLOSE}"
-        buckets[zlib.crc32(characters.encode()) % BUCKETS][characters] = entry
-    return F.from_json(F.lit(json.dumps(buckets, separators=(",", ":"))),
-                       "array<map<string,struct<rank:int,pair:string,whole:string>>>")
+        bucket = zlib.crc32(characters.encode()) % BUCKETS
+        buckets[bucket] += f"{',' if buckets[bucket] else ''}{json.dumps(characters)}:{json.dumps(entry, separators=(',', ':'))}"
+    return F.from_json(F.lit("[{" + "},{".join(buckets) + "}]"), "array<map<string,struct<rank:int,pair:string>>>")
 
 
 def _merged(token: bytes, ranks: dict[bytes, int], below: int) -> list[bytes]:
@@ -87,7 +86,8 @@ def _word_ids(word: Column, merges: Column, longest: int) -> Column:
             F.sequence(F.lit(2), F.least(F.length(word) - i + 1, F.lit(longest))),
             lambda n: merge_of(F.substring(word, i, n)))))))
     single = F.regexp_replace(word, "(?s)(.)", f"{OPEN}$1{CLOSE}")
-    merged = F.aggregate(found, single, lambda text, merge: F.replace(text, merge["pair"], merge["whole"]))
+    merged = F.aggregate(found, single, lambda text, merge: F.replace(
+        text, merge["pair"], F.replace(merge["pair"], F.lit(CLOSE + OPEN), F.lit(""))))
     return F.when(F.length(word) == 1, F.array(merge_of(word)["rank"])).otherwise(F.transform(
         F.split(F.btrim(merged, F.lit(OPEN + CLOSE)), CLOSE + OPEN), lambda token: merge_of(token)["rank"]))
 

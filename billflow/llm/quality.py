@@ -14,9 +14,11 @@ from __future__ import annotations
 
 import operator
 import re
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -119,27 +121,50 @@ def fit_quality(docs: DataFrame, ratings: DataFrame, sample: int = 6000, id_col:
     return train(means, grades)
 
 
-def grade_documents(docs: DataFrame, model: QualityModel, least_grade: int = 1, id_col: str = "doc_id",
-                    text_col: str = "text") -> DataFrame:
-    """(doc_id long, expected_grade double, tail double) of every row.
-
-    ``tail`` is the chance of ``least_grade`` or better. Null and empty texts
-    have no features, so the thresholds alone grade them.
-    """
+def _grader(docs: DataFrame, model: QualityModel) -> Callable[[pa.Array], np.ndarray]:
+    """What gives each text of a column its chances, on any worker."""
     held = docs.sparkSession.sparkContext.broadcast(model)
     memory: list[Remembered] = []
 
-    def grade(c: dict) -> dict:
+    def grade(texts: pa.Array) -> np.ndarray:
         weights = held.value.weights
         if not memory:
             memory.append(Remembered(lambda w: float(sum(weights[b] for b in features(w)))))
         sums = []
-        for text in c["text"].to_pylist():
-            words = (text or b"").split()
+        for text in texts:
+            words = (text.as_py() or b"").split()
             sums.append((sum(map(memory[0].__getitem__, words)) + float(weights[REPEATS]) * _repeats(words)) / len(words)
                         if words else 0.0)
-        tails = held.value.tails(np.array(sums))
+        return held.value.tails(np.array(sums))
+
+    return grade
+
+
+def grade_documents(docs: DataFrame, model: QualityModel, least_grade: int = 1, id_col: str = "doc_id",
+                    text_col: str = "text") -> DataFrame:
+    """(doc_id long, expected_grade double, tail double) of every row.
+
+    ``tail`` is the chance of ``least_grade`` or better. Null and empty texts
+    have no features, so the thresholds alone grade them.
+    """
+    grade = _grader(docs, model)
+
+    def describe(c: dict) -> dict:
+        tails = grade(c["text"])
         return {"doc_id": c["id"], "expected_grade": tails.sum(1), "tail": tails[:, least_grade - 1]}
 
     return map_rows(docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("binary").alias("text")),
-                    grade, "doc_id long, expected_grade double, tail double")
+                    describe, "doc_id long, expected_grade double, tail double")
+
+
+def select_documents(docs: DataFrame, model: QualityModel, least_grade: int = 1, chance: float = 0.5,
+                     text_col: str = "text") -> DataFrame:
+    """The rows of ``docs``, whole, whose text has ``least_grade`` or better with at least this ``chance``."""
+    grade = _grader(docs, model)
+
+    def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                yield batch.filter(pa.array(grade(batch[text_col].cast(pa.binary()))[:, least_grade - 1] >= chance))
+
+    return docs.mapInArrow(select, docs.schema)
