@@ -16,7 +16,7 @@ from billflow.llm import jobs
 from billflow.llm.byte_bpe import decode, encode, read_ranks
 from billflow.llm.decontaminate import contained_items
 from billflow.llm.neardup import near_duplicates
-from billflow.llm.quality import grade_documents
+from billflow.llm.quality import select_documents
 from billflow.llm.secret_scan import mask_secrets
 from billflow.session import run_folder
 
@@ -29,8 +29,7 @@ def _without(docs: DataFrame, found: DataFrame) -> DataFrame:
 def readable(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that are likely to be readable; the model learns from the labelled ones among them."""
     model = jobs.quality_model(docs, jobs.table(spark, folder, "labels"))
-    hashed = docs.withColumn("text_hash", F.xxhash64("text"))
-    return _without(hashed, grade_documents(hashed, model, id_col="text_hash").where("tail < 0.5"))
+    return select_documents(docs, model)
 
 
 def distinct(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
