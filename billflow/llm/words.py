@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 
 #: Distinct words that a Python worker remembers; about 60 MB at most.
 REMEMBERED = 400_000
+#: Rows that a function gets at a time, which bounds the memory for copies of their texts.
+ROWS = 2_000
 
 
 class Remembered(dict):
@@ -88,10 +90,10 @@ def lower_ascii(text: str | Column) -> Column:
 
 
 def map_rows(frame: DataFrame, function: Callable[[dict], dict], schema: str) -> DataFrame:
-    """Apply a function from columns to columns to every Arrow batch of the frame.
+    """Apply a function from columns to columns to the rows of the frame, some at a time.
 
     ``function`` gets a dict of Arrow arrays and returns a dict of arrays or
-    lists with the columns of ``schema``; batches without rows are skipped.
+    lists with the columns of ``schema``.
     """
     from pyspark.sql.pandas.types import to_arrow_schema
     from pyspark.sql.types import _parse_datatype_string
@@ -100,8 +102,9 @@ def map_rows(frame: DataFrame, function: Callable[[dict], dict], schema: str) ->
 
     def batches(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in source:
-            if batch.num_rows:
-                made = function(dict(zip(batch.schema.names, batch.columns)))
+            for first in range(0, batch.num_rows, ROWS):
+                some = batch.slice(first, ROWS)
+                made = function(dict(zip(some.schema.names, some.columns)))
                 yield pa.RecordBatch.from_arrays(
                     [x if isinstance(x, pa.Array) else pa.array(x, f.type)
                      for f, x in ((f, made[f.name]) for f in target)], schema=target)
