@@ -66,3 +66,15 @@ def test_byte_bpe_equals_the_library_and_decodes_to_the_text(docs, texts, nothin
         assert ids == library.encode_ordinary(text)
         assert bytes(decoded) == text.encode()
     assert encode(nothing, ranks).count() == 0
+
+
+def test_byte_bpe_encodes_long_words_and_forgets_words(spark):
+    ranks = read_ranks(file("byte_bpe_50k.tiktoken"))
+    library = tiktoken.Encoding("own", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+    random = np.random.default_rng(4)
+    words = ["".join(random.choice(list("aaaehnrtéß"), n)) for n in random.integers(1, 20, 60)]
+    texts = ["", *(" ".join(random.choice(words, 12)) for _ in range(80)), "a" * 999 + "".join(random.choice(list("thean"), 9000))]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    for sizes in ((1, 1), (300, 500), (300, 10**6)):
+        found = dict(encode(docs, ranks, batch_characters=sizes[0], remembered_characters=sizes[1]).collect())
+        assert found == {i: library.encode_ordinary(t) for i, t in enumerate(texts)}
