@@ -180,6 +180,10 @@ def product_pairs(spark: SparkSession, folder: str) -> DataFrame:
     return purchases.product_pairs(*_four(spark, folder))
 
 
+def product_suggestions(spark: SparkSession, folder: str) -> DataFrame:
+    return purchases.product_suggestions(*_four(spark, folder))
+
+
 def account_cost_totals(spark: SparkSession, folder: str) -> DataFrame:
     return purchases.account_cost_totals(*_four(spark, folder))
 

@@ -230,6 +230,36 @@ def product_pairs(lines: DataFrame, skus: DataFrame, invoices: DataFrame,
     )
 
 
+def product_suggestions(lines: DataFrame, skus: DataFrame, invoices: DataFrame,
+                        accounts: DataFrame, per_account: int = 5) -> DataFrame:
+    """The product names that each account lacks and accounts with a similar mix hold.
+
+    A name scores, for every other account that holds it, the number of names
+    which that account shares with this one. Summed over accounts this equals
+    the times that the name is held together with each of the account's own
+    names. So the counts of name pairs are enough, and accounts are never
+    compared with each other. Equal scores rank by name. Returns account_id,
+    position (from 1), item_name and score; names that score nothing are left out.
+    """
+    pairs = product_pairs(lines, skus, invoices, accounts, min_accounts=1)
+    together = pairs.select("accounts", F.explode(F.array(
+        F.struct(F.col("name_a").alias("own_name"), F.col("name_b").alias("item_name")),
+        F.struct(F.col("name_b").alias("own_name"), F.col("name_a").alias("item_name")))).alias("p")) \
+        .select("p.*", "accounts")
+    own = (_line_names(lines, skus, invoices).where(F.col("item_name").isNotNull())
+           .join(accounts.select("account_id").distinct(), "account_id", "left_semi")
+           .select("account_id", "item_name").distinct())
+    scored = (own.withColumnRenamed("item_name", "own_name").join(together, "own_name")
+              .select("account_id", "item_name", F.col("accounts").alias("score"), F.lit(False).alias("owned")))
+    by_score = Window.partitionBy("account_id").orderBy(F.desc("score"), "item_name")
+    return (scored.unionByName(own.select("*", F.lit(0).cast("long").alias("score"), F.lit(True).alias("owned")))
+            .groupBy("account_id", "item_name").agg(F.sum("score").alias("score"), F.max("owned").alias("owned"))
+            .where(~F.col("owned"))
+            .withColumn("position", F.row_number().over(by_score))
+            .where(F.col("position") <= per_account)
+            .select("account_id", "position", "item_name", "score"))
+
+
 def invoice_line_summary(invoices: DataFrame, lines: DataFrame, skus: DataFrame) -> DataFrame:
     """Per distinct invoice_id: lines, distinct products, units and unmatched lines."""
     known = skus.select("item_id", F.lit(True).alias("known"))  # ids are unique

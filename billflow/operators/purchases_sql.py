@@ -109,3 +109,17 @@ SELECT l.invoice_id, l.item_id, l.quantity, s.item_name, s.item_description, s.i
        s.item_retail_price
 FROM invoice_line_items l JOIN skus s ON s.item_id = l.item_id
 """
+
+PRODUCT_SUGGESTIONS_SQL = f"""
+WITH n AS (SELECT DISTINCT a.account_id, s.item_name FROM {_JOINED} WHERE s.item_name IS NOT NULL),
+alike AS (
+    SELECT x.account_id, y.account_id AS other, count(*) AS shared
+    FROM n x JOIN n y ON x.item_name = y.item_name AND x.account_id <> y.account_id GROUP BY 1, 2),
+scored AS (
+    SELECT alike.account_id, n.item_name, CAST(sum(shared) AS BIGINT) AS score
+    FROM alike JOIN n ON n.account_id = alike.other
+    WHERE (alike.account_id, n.item_name) NOT IN (SELECT (account_id, item_name) FROM n) GROUP BY 1, 2)
+SELECT account_id, CAST(row_number() OVER (PARTITION BY account_id ORDER BY score DESC, item_name) AS INTEGER) AS position,
+    item_name, score
+FROM scored QUALIFY position <= 5
+"""

@@ -38,6 +38,7 @@ CASES = {
     "top_products_per_account": (jobs.top_products_per_account,
                                  purchases_sql.TOP_PRODUCTS_PER_ACCOUNT_SQL),
     "product_pairs": (jobs.product_pairs, purchases_sql.PRODUCT_PAIRS_SQL),
+    "product_suggestions": (jobs.product_suggestions, purchases_sql.PRODUCT_SUGGESTIONS_SQL),
     "account_cost_totals": (jobs.account_cost_totals, purchases_sql.ACCOUNT_COST_TOTALS_SQL),
     "invoice_line_summary": (jobs.invoice_line_summary, purchases_sql.INVOICE_LINE_SUMMARY_SQL),
     "monthly_billing": (jobs.monthly_billing, purchases_sql.MONTHLY_BILLING_SQL),
