@@ -4,9 +4,9 @@ All joins are inner equi-joins on exactly equal keys (case and white space
 matter); null or unmatched keys drop the line. Lines are the largest table and
 one product (and one account) may hold a large share of them, so:
 
-* the product catalogue join is left to the planner, which broadcasts the
-  catalogue only when its measured size is under the broadcast threshold and
-  otherwise sort-merges with adaptive skew splitting;
+* the product catalogue is copied to every task up to ``COPIED_PRODUCTS``, so
+  lines aren't moved by product and a popular one needs no task of its own;
+  larger catalogues are left to the planner, with adaptive skew splitting;
 * names are reduced to distinct (account, name) pairs with a partial
   aggregation before accounts are joined, so a hot account reaches the account
   join as at most one row per product name.
@@ -15,7 +15,10 @@ one product (and one account) may hold a large share of them, so:
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,6 +27,14 @@ from billflow.functions import parse_issue_date
 # Exact type for one unit price (at most 9 decimals); sums widen it by 10 digits.
 PRICE_DECIMAL = "decimal(20,9)"
 
+# The most products that are copied to every task.
+COPIED_PRODUCTS = 1_000_000
+
+
+def catalogue(skus: DataFrame) -> DataFrame:
+    """``skus`` for a join with lines: copied to every task unless there are very many products."""
+    return F.broadcast(skus) if skus.count() <= COPIED_PRODUCTS else skus
+
 
 def enrich_lines(lines: DataFrame, skus: DataFrame) -> DataFrame:
     """Each invoice line with its product's details (inner join on item_id)."""
@@ -35,7 +46,7 @@ def _line_names(lines: DataFrame, skus: DataFrame, invoices: DataFrame) -> DataF
     named = (
         lines.where(F.col("invoice_id").isNotNull() & F.col("item_id").isNotNull())
         .select("invoice_id", "item_id")
-        .join(skus.select("item_id", "item_name"), "item_id")
+        .join(catalogue(skus.select("item_id", "item_name")), "item_id")
     )
     billed = invoices.where(F.col("account_id").isNotNull()).select("invoice_id", "account_id")
     return named.join(billed, "invoice_id").select("account_id", "item_name")
@@ -190,48 +201,94 @@ def top_products_per_account(lines: DataFrame, skus: DataFrame, invoices: DataFr
         "account_id", "rank", "item_name", (F.col("n") * F.col("copies")).cast("bigint").alias("lines"))
 
 
+def number_names(skus: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The catalogue with numbers for names, and the names: (item_id, name_no) and (name_no, item_name).
+
+    Numbers start at 0 and follow the code-point order of the names. They take
+    less room than names where many lines are moved or compared.
+    """
+    ordered = skus.where(F.col("item_name").isNotNull()).select("item_name").distinct().orderBy("item_name")
+    names = ordered.rdd.zipWithIndex().map(lambda found: (found[1], found[0][0])).toDF("name_no int, item_name string")
+    return skus.join(names, "item_name").select("item_id", "name_no"), names
+
+
+def _baskets(lines: DataFrame, numbered: DataFrame, invoices: DataFrame, accounts: DataFrame) -> DataFrame:
+    """The distinct (account_id, name_no) that known accounts bought."""
+    bought = _line_names(lines, numbered.withColumnRenamed("name_no", "item_name"), invoices).distinct()
+    return bought.join(accounts.select("account_id").distinct(), "account_id", "left_semi") \
+        .withColumnRenamed("item_name", "name_no")
+
+
+def _held_together(baskets: DataFrame, block_size: int) -> DataFrame:
+    """(a, b, accounts) for name numbers a < b: how many accounts hold both.
+
+    Numbers are cut into blocks. For each two blocks a task counts all of its
+    accounts in one table of ``block_size`` squared numbers, so neither its
+    memory nor the rows it passes on grow with the number of accounts.
+    """
+    blocks = baskets.groupBy("account_id", F.floor(F.col("name_no") / block_size).cast("int").alias("block")).agg(
+        F.collect_list((F.col("name_no") % block_size).cast("int")).alias("held"))
+    left = blocks.select("account_id", F.col("block").alias("block_a"), F.col("held").alias("held_a"))
+    right = blocks.select("account_id", F.col("block").alias("block_b"), F.col("held").alias("held_b"))
+    both = (left.join(right, "account_id").where(F.col("block_a") <= F.col("block_b"))
+            .select("block_a", "block_b", "held_a", "held_b").sortWithinPartitions("block_a", "block_b"))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table, at = np.zeros((block_size, block_size), "int32"), None
+
+        def counted() -> Iterator[pa.RecordBatch]:
+            for first in range(0, block_size, 64):  # few rows of the table at a time keep the output small
+                a, b = np.nonzero(table[first:first + 64])
+                n = table[first:first + 64][a, b].astype("int64")
+                a, b = a + first + at[0] * block_size, b + at[1] * block_size
+                kept = a < b
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(a[kept].astype("int32")), pa.array(b[kept].astype("int32")), pa.array(n[kept])], ["a", "b", "n"])
+            table[:] = 0
+
+        for batch in batches:
+            keys = zip(batch["block_a"].to_pylist(), batch["block_b"].to_pylist())
+            for key, held_a, held_b in zip(keys, _arrays(batch["held_a"]), _arrays(batch["held_b"])):
+                if at is not None and key != at:
+                    yield from counted()
+                at = key
+                table[held_a[:, None], held_b] += 1
+        if at is not None:
+            yield from counted()
+
+    return both.mapInArrow(count, "a int, b int, n long").groupBy("a", "b").agg(F.sum("n").alias("accounts"))
+
+
+def _arrays(column: pa.ListArray) -> Iterator[np.ndarray]:
+    """The lists of an Arrow column as numpy arrays, without copying."""
+    values, ends = column.values.to_numpy(zero_copy_only=False), column.offsets.to_numpy()
+    return (values[i:j] for i, j in zip(ends[:-1], ends[1:]))
+
+
 def product_pairs(lines: DataFrame, skus: DataFrame, invoices: DataFrame,
                   accounts: DataFrame, min_accounts: int = 2,
                   block_size: int = 2000) -> DataFrame:
     """Unordered pairs of product names bought by at least ``min_accounts`` accounts.
 
     Co-occurrence is counted over each account's distinct names (a basket), so
-    the work grows with names per account, not with lines. A basket is cut into
-    blocks of about ``block_size`` names by a hash of the name, and pairs are
-    formed per (account, block, block) key: an account holding many names is
-    spread over many join keys, and no single task forms more than
-    ``block_size`` squared pairs. Each unordered pair is produced once, under
-    the block key of its smaller name first.
+    the work grows with names per account, not with lines. Pairs are counted in
+    place, by blocks of ``block_size`` names (see ``_held_together``), and never
+    become rows of their own for each account.
     """
-    names = (
-        _line_names(lines, skus, invoices)
-        .where(F.col("item_name").isNotNull())
-        .join(accounts.select("account_id").distinct(), "account_id", "left_semi")
-        .distinct()
-    )
+    numbered, names = number_names(skus)
+    baskets = _baskets(lines, numbered, invoices, accounts)
     # a pair has at most as many accounts as its rarer name
-    frequent = names.groupBy("item_name").count().where(F.col("count") >= min_accounts).select("item_name")
-    names = names.join(frequent, "item_name")
-    sizes = names.groupBy("account_id").agg(
-        F.greatest(F.lit(1), F.ceil(F.count("*") / F.lit(block_size))).cast("int").alias("blocks"))
-    blocked = names.join(sizes, "account_id").select(
-        "account_id", "item_name", "blocks",
-        F.pmod(F.xxhash64("item_name"), F.col("blocks")).cast("int").alias("block"))
-    every_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    left = blocked.select("account_id", F.col("item_name").alias("name_a"),
-                          F.col("block").alias("bi"), every_block.alias("bj"))
-    right = blocked.select("account_id", F.col("item_name").alias("name_b"),
-                           every_block.alias("bi"), F.col("block").alias("bj"))
-    pairs = left.join(right, ["account_id", "bi", "bj"]).where(F.col("name_a") < F.col("name_b"))
-    return (
-        pairs.groupBy("name_a", "name_b")
-        .agg(F.count("*").alias("accounts"))
-        .where(F.col("accounts") >= min_accounts)
-    )
+    frequent = baskets.groupBy("name_no").count().where(F.col("count") >= min_accounts).select("name_no")
+    pairs = _held_together(baskets.join(frequent, "name_no", "left_semi"), block_size)
+    return (pairs.where(F.col("accounts") >= min_accounts)
+            .join(names.select(F.col("name_no").alias("a"), F.col("item_name").alias("name_a")), "a")
+            .join(names.select(F.col("name_no").alias("b"), F.col("item_name").alias("name_b")), "b")
+            .select("name_a", "name_b", "accounts"))
 
 
 def product_suggestions(lines: DataFrame, skus: DataFrame, invoices: DataFrame,
-                        accounts: DataFrame, per_account: int = 5) -> DataFrame:
+                        accounts: DataFrame, per_account: int = 5, block_size: int = 2000,
+                        counts_per_task: int = 16_000_000) -> DataFrame:
     """The product names that each account lacks and accounts with a similar mix hold.
 
     A name scores, for every other account that holds it, the number of names
@@ -240,23 +297,58 @@ def product_suggestions(lines: DataFrame, skus: DataFrame, invoices: DataFrame,
     names. So the counts of name pairs are enough, and accounts are never
     compared with each other. Equal scores rank by name. Returns account_id,
     position (from 1), item_name and score; names that score nothing are left out.
+
+    Each task gets the counts of one block of names with all others, about
+    ``counts_per_task`` numbers, then adds them up for one account after the
+    other and passes on the block's best names only.
     """
-    pairs = product_pairs(lines, skus, invoices, accounts, min_accounts=1)
-    together = pairs.select("accounts", F.explode(F.array(
-        F.struct(F.col("name_a").alias("own_name"), F.col("name_b").alias("item_name")),
-        F.struct(F.col("name_b").alias("own_name"), F.col("name_a").alias("item_name")))).alias("p")) \
-        .select("p.*", "accounts")
-    own = (_line_names(lines, skus, invoices).where(F.col("item_name").isNotNull())
-           .join(accounts.select("account_id").distinct(), "account_id", "left_semi")
-           .select("account_id", "item_name").distinct())
-    scored = (own.withColumnRenamed("item_name", "own_name").join(together, "own_name")
-              .select("account_id", "item_name", F.col("accounts").alias("score"), F.lit(False).alias("owned")))
-    by_score = Window.partitionBy("account_id").orderBy(F.desc("score"), "item_name")
-    return (scored.unionByName(own.select("*", F.lit(0).cast("long").alias("score"), F.lit(True).alias("owned")))
-            .groupBy("account_id", "item_name").agg(F.sum("score").alias("score"), F.max("owned").alias("owned"))
-            .where(~F.col("owned"))
+    numbered, names = number_names(skus)
+    baskets = _baskets(lines, numbered, invoices, accounts)
+    size = names.count()
+    width = max(1, min(size, counts_per_task // max(size, 1)))
+    shares = 4 * baskets.sparkSession.sparkContext.defaultParallelism
+    pairs = _held_together(baskets, block_size)
+    counts = (pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b"), "accounts"))
+              .groupBy("a", F.floor(F.col("b") / width).cast("int").alias("block"))
+              .agg(F.collect_list(F.struct("b", "accounts")).alias("found"))
+              .select("block", F.explode(F.sequence(F.lit(0), F.lit(shares - 1))).alias("share"),
+                      F.lit(None).cast("long").alias("account_id"), F.col("a").alias("own"),
+                      F.col("found.b").alias("held"), F.col("found.accounts").alias("accounts")))
+    holders = baskets.groupBy("account_id").agg(F.collect_list("name_no").alias("held")).select(
+        F.explode(F.sequence(F.lit(0), F.lit(max(size - 1, 0) // width))).alias("block"),
+        F.pmod(F.xxhash64("account_id"), F.lit(shares)).cast("int").alias("share"),
+        "account_id", F.lit(None).cast("int").alias("own"), "held", F.lit(None).cast("array<long>").alias("accounts"))
+    # a share's counts come before its accounts
+    dealt = counts.unionByName(holders).repartition("block", "share").sortWithinPartitions(
+        "block", "share", F.asc_nulls_first("account_id"))
+
+    def best(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        together, at = np.zeros((size, width), "int64"), None
+        for batch in batches:
+            rows = []
+            keys = zip(batch["block"].to_pylist(), batch["share"].to_pylist())
+            for key, account, own, held, n in zip(keys, batch["account_id"].to_pylist(), batch["own"].to_pylist(),
+                                                  _arrays(batch["held"]), _arrays(batch["accounts"])):
+                if key != at:
+                    together[:], at = 0, key
+                first = key[0] * width
+                if account is None:
+                    together[own, held - first] = n
+                    continue
+                score = sum(together[held[i:i + 500]].sum(axis=0) for i in range(0, len(held), 500))
+                score[held[(held >= first) & (held < first + width)] - first] = 0
+                least = max(1, np.partition(score, -per_account)[-per_account]) if width > per_account else 1
+                found = np.flatnonzero(score >= least)
+                for k in found[np.argsort(-score[found], kind="stable")][:per_account]:
+                    rows.append((account, int(k) + first, int(score[k])))
+            columns = zip(*rows) if rows else ((), (), ())
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int32(), pa.int64()))], ["account_id", "name_no", "score"])
+
+    by_score = Window.partitionBy("account_id").orderBy(F.desc("score"), "name_no")
+    return (dealt.mapInArrow(best, "account_id long, name_no int, score long")
             .withColumn("position", F.row_number().over(by_score))
-            .where(F.col("position") <= per_account)
+            .where(F.col("position") <= per_account).join(names, "name_no")
             .select("account_id", "position", "item_name", "score"))
 
 

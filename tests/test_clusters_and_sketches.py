@@ -128,3 +128,29 @@ def test_product_pairs_block_split_matches_brute_force(spark):
     got = {(r.name_a, r.name_b): r.accounts
            for r in purchases.product_pairs(lines, skus, invoices, accounts, block_size=4).collect()}
     assert got == want
+
+
+def test_suggestions_equal_brute_force_however_names_are_cut(spark):
+    mixes = {a: {f"n{(a * k * k + k) % 23:02d}" for k in range(a % 9 + 1)} for a in range(40)}
+    mixes[40] = {f"n{k:02d}" for k in range(23)}
+    rows = [(a, a, name) for a, held in mixes.items() for name in held]
+    lines = spark.createDataFrame([(i, n, 1) for i, _, n in rows], "invoice_id long, item_id string, quantity int")
+    skus = spark.createDataFrame([(f"n{k:02d}", f"n{k:02d}") for k in range(23)], "item_id string, item_name string")
+    invoices = spark.createDataFrame([(a, a) for a in mixes], "invoice_id long, account_id long")
+    accounts = spark.createDataFrame([(a, "x") for a in mixes], "account_id long, company_name string")
+    want = set()
+    for a, own in mixes.items():
+        scores = {n: sum(len(own & held) for b, held in mixes.items() if b != a and n in held)
+                  for n in set().union(*mixes.values()) - own}
+        ranked = sorted((-s, n) for n, s in scores.items() if s)[:5]
+        want |= {(a, k, n, -s) for k, (s, n) in enumerate(ranked, 1)}
+    for sizes in ({}, {"block_size": 4, "counts_per_task": 23 * 5}):
+        got = purchases.product_suggestions(lines, skus, invoices, accounts, **sizes).collect()
+        assert len(got) == len(want) and set(map(tuple, got)) == want
+
+
+def test_pairs_are_counted_before_they_are_moved(spark):
+    """100 accounts with the same 60 names: a task passes on each of the 1770 pairs once, not once an account."""
+    baskets = spark.range(100).selectExpr("id account_id", "explode(sequence(0, 59)) name_no")
+    pairs = purchases._held_together(baskets, 25)
+    assert pairs.count() == 1770 and {r.accounts for r in pairs.select("accounts").distinct().collect()} == {100}
