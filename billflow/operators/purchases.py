@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from billflow.functions import parse_issue_date
+from billflow.session import run_folder
 
 # Exact type for one unit price (at most 9 decimals); sums widen it by 10 digits.
 PRICE_DECIMAL = "decimal(20,9)"
@@ -213,10 +214,16 @@ def number_names(skus: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def _baskets(lines: DataFrame, numbered: DataFrame, invoices: DataFrame, accounts: DataFrame) -> DataFrame:
-    """The distinct (account_id, name_no) that known accounts bought."""
+    """The distinct (account_id, name_no) that known accounts bought.
+
+    They are stored in the shared folder, as they are needed more than once and
+    are much smaller than the lines.
+    """
     bought = _line_names(lines, numbered.withColumnRenamed("name_no", "item_name"), invoices).distinct()
-    return bought.join(accounts.select("account_id").distinct(), "account_id", "left_semi") \
-        .withColumnRenamed("item_name", "name_no")
+    known = bought.join(accounts.select("account_id").distinct(), "account_id", "left_semi")
+    path = run_folder(lines.sparkSession, "baskets")
+    known.withColumnRenamed("item_name", "name_no").write.parquet(path)
+    return lines.sparkSession.read.parquet(path)
 
 
 def _held_together(baskets: DataFrame, block_size: int) -> DataFrame:
@@ -235,6 +242,7 @@ def _held_together(baskets: DataFrame, block_size: int) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table, at = np.zeros((block_size, block_size), "int32"), None
+        cells = table.reshape(-1)
 
         def counted() -> Iterator[pa.RecordBatch]:
             for first in range(0, block_size, 64):  # few rows of the table at a time keep the output small
@@ -252,7 +260,7 @@ def _held_together(baskets: DataFrame, block_size: int) -> DataFrame:
                 if at is not None and key != at:
                     yield from counted()
                 at = key
-                table[held_a[:, None], held_b] += 1
+                cells[(held_a.astype("int64")[:, None] * block_size + held_b).reshape(-1)] += 1
         if at is not None:
             yield from counted()
 
