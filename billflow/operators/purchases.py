@@ -59,12 +59,18 @@ def _account_names(accounts: DataFrame) -> DataFrame:
 
 def purchase_lines(lines: DataFrame, skus: DataFrame, invoices: DataFrame,
                    accounts: DataFrame) -> DataFrame:
-    """Each invoice line with its product, invoice and account; repeats multiply."""
+    """Each invoice line with its product, invoice and account; repeats multiply.
+
+    Invoices get their accounts before lines join them, and products come last,
+    so that lines are moved once, with their own columns only.
+    """
+    billed = invoices.select("invoice_id", "account_id", "date_issued").join(
+        accounts.select("account_id", "company_name"), "account_id")
     return (
         lines.select("invoice_id", "item_id", "quantity")
-        .join(skus.select("item_id", "item_name", "item_cost_price", "item_retail_price"), "item_id")
-        .join(invoices.select("invoice_id", "account_id", "date_issued"), "invoice_id")
-        .join(accounts.select("account_id", "company_name"), "account_id")
+        .where(F.col("invoice_id").isNotNull() & F.col("item_id").isNotNull())
+        .join(billed, "invoice_id")
+        .join(catalogue(skus.select("item_id", "item_name", "item_cost_price", "item_retail_price")), "item_id")
         .select("invoice_id", "item_id", "quantity", "item_name", "item_cost_price",
                 "item_retail_price", "account_id", "date_issued", "company_name")
     )
