@@ -158,21 +158,22 @@ def account_cost_totals(lines: DataFrame, skus: DataFrame, invoices: DataFrame,
 def sku_popularity(lines: DataFrame, skus: DataFrame, invoices: DataFrame,
                    accounts: DataFrame) -> DataFrame:
     """Product names ranked by how many accounts buy them, with line and unit counts."""
+    numbered, names = number_names(skus)
     joined = (
         lines.where(F.col("invoice_id").isNotNull() & F.col("item_id").isNotNull())
         .select("invoice_id", "item_id", "quantity")
-        .join(skus.where(F.col("item_name").isNotNull()).select("item_id", "item_name"), "item_id")
+        .join(catalogue(numbered), "item_id").drop("item_id")
         .join(invoices.where(F.col("account_id").isNotNull()).select("invoice_id", "account_id"),
               "invoice_id")
     )
     # Pre-aggregate per (account, name) so the account join sees one row per pair.
-    pairs = joined.groupBy("account_id", "item_name").agg(
+    pairs = joined.groupBy("account_id", "name_no").agg(
         F.count("*").alias("lines"), F.sum("quantity").alias("units"))
     per_account_rows = accounts.where(F.col("account_id").isNotNull()).groupBy("account_id").agg(
         F.count("*").alias("copies"))
     stats = (
         pairs.join(per_account_rows, "account_id")
-        .groupBy("item_name")
+        .groupBy("name_no")
         .agg(
             F.count("*").alias("accounts"),
             F.sum(F.col("lines") * F.col("copies")).cast("bigint").alias("lines"),
@@ -184,7 +185,8 @@ def sku_popularity(lines: DataFrame, skus: DataFrame, invoices: DataFrame,
     levels = stats.select("accounts").distinct()
     ranks = levels.select("accounts", F.dense_rank().over(
         Window.orderBy(F.col("accounts").desc())).cast("int").alias("rank"))
-    return stats.join(ranks, "accounts").select("item_name", "accounts", "lines", "units", "rank")
+    return stats.join(ranks, "accounts").join(names, "name_no").select(
+        "item_name", "accounts", "lines", "units", "rank")
 
 
 def top_products_per_account(lines: DataFrame, skus: DataFrame, invoices: DataFrame,
