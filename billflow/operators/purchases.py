@@ -114,16 +114,19 @@ def invoice_totals_exact(lines: DataFrame, skus: DataFrame, weighted: bool = Fal
     Each line row counts once and quantity is ignored unless ``weighted``, in
     which case each line contributes cost times quantity (credits negative).
     Invoices are not consulted, so unknown and null invoice ids form their own
-    rows.
+    rows. Lines are moved before they are summed: a task that reads many lines
+    would otherwise hold the sums of nearly as many invoices.
     """
     cost = F.col("item_cost_price").cast(PRICE_DECIMAL)
     amount = cost * F.col("quantity").cast("decimal(10,0)") if weighted else cost
     return (
         lines.where(F.col("item_id").isNotNull())
         .select("invoice_id", "item_id", *(["quantity"] if weighted else []))
-        .join(skus.select("item_id", "item_cost_price"), "item_id")
+        .join(catalogue(skus.select("item_id", "item_cost_price")), "item_id")
+        .select("invoice_id", amount.alias("amount"))
+        .repartition("invoice_id")
         .groupBy("invoice_id")
-        .agg(F.sum(amount).alias("total_cost"))
+        .agg(F.sum("amount").alias("total_cost"))
     )
 
 
@@ -143,7 +146,7 @@ def account_cost_totals(lines: DataFrame, skus: DataFrame, invoices: DataFrame,
     totals = invoice_totals_exact(lines, skus).where(F.col("invoice_id").isNotNull())
     per_invoice = (
         invoices.where(F.col("account_id").isNotNull())
-        .select("invoice_id", "account_id").dropDuplicates(["invoice_id"])
+        .select("invoice_id", "account_id").repartition("invoice_id").dropDuplicates(["invoice_id"])
         .join(totals, "invoice_id", "left")
     )
     per_account = per_invoice.groupBy("account_id").agg(
@@ -195,7 +198,7 @@ def top_products_per_account(lines: DataFrame, skus: DataFrame, invoices: DataFr
     named = (
         lines.where(F.col("invoice_id").isNotNull() & F.col("item_id").isNotNull())
         .select("invoice_id", "item_id")
-        .join(skus.where(F.col("item_name").isNotNull()).select("item_id", "item_name"), "item_id")
+        .join(catalogue(skus.where(F.col("item_name").isNotNull()).select("item_id", "item_name")), "item_id")
         .join(invoices.where(F.col("account_id").isNotNull()).select("invoice_id", "account_id"),
               "invoice_id")
     )
@@ -374,7 +377,7 @@ def invoice_line_summary(invoices: DataFrame, lines: DataFrame, skus: DataFrame)
     per_invoice = (
         lines.where(F.col("invoice_id").isNotNull())
         .select("invoice_id", "item_id", "quantity")
-        .join(known, "item_id", "left")
+        .join(catalogue(known), "item_id", "left")
         .groupBy("invoice_id")
         .agg(
             F.count("*").alias("lines"),
@@ -405,7 +408,7 @@ def monthly_billing(invoices: DataFrame, lines: DataFrame, skus: DataFrame) -> D
     per_invoice = (
         lines.where(F.col("invoice_id").isNotNull() & F.col("item_id").isNotNull())
         .select("invoice_id", "item_id")
-        .join(skus.select("item_id", "item_cost_price"), "item_id")
+        .join(catalogue(skus.select("item_id", "item_cost_price")), "item_id")
         .groupBy("invoice_id")
         .agg(F.count("*").alias("lines"),
              F.sum(F.col("item_cost_price").cast(PRICE_DECIMAL)).alias("cost"))
@@ -434,7 +437,7 @@ def product_mix_changes(lines: DataFrame, skus: DataFrame, invoices: DataFrame,
         "invoice_id", "account_id", issued.between(*earlier).alias("was"), issued.between(*later).alias("now")
     ).where("was or now")
     named = (lines.select("invoice_id", "item_id")
-             .join(skus.where(F.col("item_name").isNotNull()).select("item_id", "item_name"), "item_id")
+             .join(catalogue(skus.where(F.col("item_name").isNotNull()).select("item_id", "item_name")), "item_id")
              .join(dated, "invoice_id"))
     mix = named.groupBy("account_id", "item_name").agg(F.max("was").alias("was"), F.max("now").alias("now"))
     return (mix.where(F.col("was") != F.col("now"))
