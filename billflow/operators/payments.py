@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from billflow.functions import age_in_days, parse_issue_date
-from billflow.operators.purchases import PRICE_DECIMAL, invoice_totals_exact
+from billflow.operators.purchases import PRICE_DECIMAL, catalogue, invoice_totals_exact
 
 
 def payment_punctuality(invoices: DataFrame, accounts: DataFrame, payments: DataFrame, as_of: _dt.date,
@@ -62,6 +62,7 @@ def unapplied_payments(payments: DataFrame, invoices: DataFrame) -> DataFrame:
 def _paid_on(payments: DataFrame) -> DataFrame:
     """Per invoice with a dated, cleared payment, the day of the first one."""
     return (payments.where((F.col("status") == "cleared") & F.col("paid_on").isNotNull())
+            .select("invoice_id", "paid_on").repartition("invoice_id")
             .groupBy("invoice_id").agg(F.min("paid_on").alias("paid_on")))
 
 
@@ -69,7 +70,7 @@ def _amounts(invoices: DataFrame, lines: DataFrame, skus: DataFrame, payments: D
     """Each invoice once: account_id, issue date, exact amount (0 without priced lines) and first payment."""
     totals = invoice_totals_exact(lines.where(F.col("invoice_id").isNotNull()), skus)
     return (invoices.select("invoice_id", "account_id", parse_issue_date("date_issued").alias("issued"))
-            .dropDuplicates(["invoice_id"])
+            .repartition("invoice_id").dropDuplicates(["invoice_id"])
             .join(totals, "invoice_id", "left").join(_paid_on(payments), "invoice_id", "left")
             .withColumn("amount", F.coalesce("total_cost", F.lit(0))))
 
@@ -121,7 +122,7 @@ def finance_invoices(invoices: DataFrame, accounts: DataFrame, lines: DataFrame,
     No invoice is left out. Lines are counted and priced in one pass.
     """
     priced = (lines.where(F.col("invoice_id").isNotNull())
-              .join(skus.select("item_id", F.col("item_cost_price").cast(PRICE_DECIMAL).alias("cost")), "item_id", "left")
+              .join(catalogue(skus.select("item_id", F.col("item_cost_price").cast(PRICE_DECIMAL).alias("cost"))), "item_id", "left")
               .groupBy("invoice_id").agg(F.count("*").alias("lines"), F.sum("cost").cast("double").alias("total_cost")))
     names = accounts.select("account_id", "company_name").dropDuplicates(["account_id"])
     return (invoices.select("invoice_id", "account_id", parse_issue_date("date_issued").alias("issue_date"))
