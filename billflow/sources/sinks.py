@@ -22,6 +22,9 @@ CSV_WRITE_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+# The most rows of one CSV file where a table is written as several.
+ROWS_PER_FILE = 1_000_000
+
 CSV_READ_OPTIONS = {
     "header": "true",
     "quote": '"',
@@ -36,10 +39,13 @@ def write_csv(df: DataFrame, path: str, single_file: bool = True) -> None:
     """Overwrite ``path`` with headered CSV; one part file unless ``single_file`` is off.
 
     A single file is produced by a final one-partition shuffle, so everything
-    before it still runs in parallel and only the file write is serial.
+    before it still runs in parallel and only the file write is serial. Several
+    files get ``ROWS_PER_FILE`` rows at most, as CSV with line breaks inside
+    values is read by one task a file.
     """
     out = df.repartition(1) if single_file else df
-    out.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(path)
+    (out.write.mode("overwrite").options(**CSV_WRITE_OPTIONS)
+     .option("maxRecordsPerFile", 0 if single_file else ROWS_PER_FILE).csv(path))
 
 
 def write_parquet(df: DataFrame, path: str) -> None:

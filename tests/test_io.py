@@ -137,3 +137,19 @@ def test_addresses_match_whatever_form_a_letter_has(spark):
     pairs = [("\u1c80", "\u0432"), ("\u0345", "\u03b9"), ("\u1fbe", "\u0399"), ("\u1c88", "\ua64a"), ("\u03c2", "\u03a3")]
     got = spark.createDataFrame(pairs, "a string, b string").select(address_key("a"), address_key("b")).collect()
     assert all(a == b for a, b in got)
+
+
+def test_large_tables_become_csv_files_of_bounded_size(spark, scratch, monkeypatch):
+    monkeypatch.setattr(sinks, "ROWS_PER_FILE", 10)
+    sinks.write_csv(spark.range(0, 35, 1, 1), f"{scratch}/numbers", single_file=False)
+    files = [f for f in os.listdir(f"{scratch}/numbers") if f.startswith("part-")]
+    assert len(files) == 4
+    assert sinks.read_csv_as(spark, f"{scratch}/numbers", spark.range(0).schema).count() == 35
+
+
+def test_reports_from_feeds_are_not_written_by_one_task(spark, data_root, monkeypatch):
+    single = []
+    write = sinks.write_csv
+    monkeypatch.setattr(sinks, "write_csv", lambda df, path, single_file=True: (single.append(single_file), write(df, path, single_file)))
+    jobs.feed_driven_report_run(spark, f"{data_root}/sf0.001")
+    assert single == [False, False]
