@@ -4,6 +4,7 @@ import random
 
 from pyspark.sql import functions as F
 
+from billflow.streaming import mix_history
 from billflow.operators import clusters, purchases, sketches
 
 ACCOUNT_SCHEMA = ("account_id bigint, company_name string, company_address string, contact_person string, "
@@ -154,3 +155,22 @@ def test_pairs_are_counted_before_they_are_moved(spark):
     baskets = spark.range(100).selectExpr("id account_id", "explode(sequence(0, 59)) name_no")
     pairs = purchases._held_together(baskets, 25)
     assert pairs.count() == 1770 and {r.accounts for r in pairs.select("accounts").distinct().collect()} == {100}
+
+
+def _moves_lines_by_product(spark, report):
+    """Whether a report's plan shuffles by item_id even where no table is small enough to be broadcast by itself."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        return "hashpartitioning(item_id" in report()._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_popular_products_need_no_task_of_their_own(spark):
+    tables = (spark.createDataFrame([(1, "a", 1)], "invoice_id long, item_id string, quantity int"),
+              spark.createDataFrame([("a", "A", 1.0, 2.0)], "item_id string, item_name string, item_cost_price double, item_retail_price double"),
+              spark.createDataFrame([(1, 1, "2024-01-01")], "invoice_id long, account_id long, date_issued string"),
+              spark.createDataFrame([(1, "x")], "account_id long, company_name string"))
+    for report in (purchases.purchase_lines, purchases.sku_popularity, purchases.account_cost_totals, purchases.product_mix):
+        assert not _moves_lines_by_product(spark, lambda: report(*tables)), report.__name__
+    assert not _moves_lines_by_product(spark, lambda: mix_history.invoice_names(*tables[:2]))
