@@ -27,6 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from billflow.llm.subwords import gather, parts, spelt
+from billflow.llm.words import freed
 
 _S = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: How texts are cut into words before merges; white space is spelt out, as libraries differ on \s.
@@ -192,10 +193,10 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id", tex
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     single = _byte_symbols(ranks)
     batches = texts.mapInArrow(
-        lambda source: _new_words(source, single, batch_characters, remembered_characters),
+        freed(lambda source: _new_words(source, single, batch_characters, remembered_characters)),
         "doc_ids array<long>, counts array<int>, numbers binary, known long, words array<string>")
     return batches.select("doc_ids", "counts", "numbers", "known", _merge_words("words", ranks).alias("merged")) \
-        .mapInArrow(_documents, "doc_id long, ids array<int>")
+        .mapInArrow(freed(_documents), "doc_id long, ids array<int>")
 
 
 def decode(ids: str | Column, ranks: dict[bytes, int]) -> Column:

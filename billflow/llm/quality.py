@@ -23,7 +23,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from billflow.llm.words import Remembered, id_and_text, map_rows
+from billflow.llm.words import ROWS, Remembered, freed, id_and_text, map_rows
 
 BUCKETS = 1 << 12
 REPEATS = BUCKETS  # the feature behind the buckets
@@ -164,7 +164,8 @@ def select_documents(docs: DataFrame, model: QualityModel, least_grade: int = 1,
 
     def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if batch.num_rows:
-                yield batch.filter(pa.array(grade(batch[text_col].cast(pa.binary()))[:, least_grade - 1] >= chance))
+            for first in range(0, batch.num_rows, ROWS):
+                some = batch.slice(first, ROWS)
+                yield some.filter(pa.array(grade(some[text_col].cast(pa.binary()))[:, least_grade - 1] >= chance))
 
-    return docs.mapInArrow(select, docs.schema)
+    return docs.mapInArrow(freed(select), docs.schema)

@@ -84,6 +84,20 @@ def sliding_min(values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
+def freed(function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]) -> Callable:
+    """A function for ``mapInArrow`` that returns its memory when a task ends.
+
+    Workers outlive their tasks. What they keep would take memory from the
+    next ones, which often run in other workers.
+    """
+    def batches(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from function(source)
+        _hashes.clear()
+        pa.default_memory_pool().release_unused()
+
+    return batches
+
+
 def lower_ascii(text: str | Column) -> Column:
     """UTF-8 bytes of a text with only the letters A-Z in lower case."""
     return F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz").cast("binary")
@@ -109,7 +123,7 @@ def map_rows(frame: DataFrame, function: Callable[[dict], dict], schema: str) ->
                     [x if isinstance(x, pa.Array) else pa.array(x, f.type)
                      for f, x in ((f, made[f.name]) for f in target)], schema=target)
 
-    return frame.mapInArrow(batches, schema)
+    return frame.mapInArrow(freed(batches), schema)
 
 
 def id_and_text(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
