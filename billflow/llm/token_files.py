@@ -27,7 +27,7 @@ _PLACES = "part int, first_id long, before long, doc_ids binary, counts binary"
 
 
 def _plain_blocks(docs: DataFrame, tokenizer_path: str, end_id: int, id_col: str, text_col: str) -> DataFrame:
-    """Blocks of ids, with their documents and how many ids of the same part precede them."""
+    """Blocks of ids, with their documents, how many ids of the same part precede them, and how often each id occurs."""
     texts = (docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
              .where(F.col("id").isNotNull())
              .repartitionByRange("id").sortWithinPartitions("id", "text")
@@ -39,10 +39,13 @@ def _plain_blocks(docs: DataFrame, tokenizer_path: str, end_id: int, id_col: str
         def block(part: int) -> pa.RecordBatch:
             counts = np.array([len(x) for x in held], np.int64)
             ids = np.concatenate(held).astype("<u4")
-            values = (part, doc_ids[0], before, np.array(doc_ids, np.int64).tobytes(), counts.tobytes(), ids.tobytes())
+            times = np.bincount(ids)
+            used = np.flatnonzero(times)
+            values = (part, doc_ids[0], before, np.array(doc_ids, np.int64).tobytes(), counts.tobytes(), ids.tobytes(),
+                      used.tobytes(), times[used].tobytes())
             return pa.RecordBatch.from_arrays(
-                [pa.array([v], t) for v, t in zip(values, (pa.int32(), pa.int64(), pa.int64(), *[pa.binary()] * 3))],
-                ["part", "first_id", "before", "doc_ids", "counts", "ids"])
+                [pa.array([v], t) for v, t in zip(values, (pa.int32(), pa.int64(), pa.int64(), *[pa.binary()] * 5))],
+                ["part", "first_id", "before", "doc_ids", "counts", "ids", "used", "times"])
 
         for batch in source:
             part, numbers = batch["part"][0].as_py(), batch["id"].to_pylist()
@@ -57,7 +60,7 @@ def _plain_blocks(docs: DataFrame, tokenizer_path: str, end_id: int, id_col: str
         if held:
             yield block(part)
 
-    return texts.mapInArrow(blocks, f"{_PLACES}, ids binary")
+    return texts.mapInArrow(blocks, f"{_PLACES}, ids binary, used binary, times binary")
 
 
 def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id: int,
@@ -76,14 +79,14 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id:
     def count(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(0, np.int64)
         for batch in source:
-            for ids in batch["ids"]:
-                found = np.bincount(np.frombuffer(ids.as_buffer(), "<u4"), minlength=len(total))
-                found[:len(total)] += total
-                total = found
+            for used, times in zip(batch["used"], batch["times"]):
+                tokens = np.frombuffer(used.as_buffer(), np.int64)
+                total = np.append(total, np.zeros(max(0, tokens[-1] + 1 - len(total)), np.int64))
+                total[tokens] += np.frombuffer(times.as_buffer(), np.int64)
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["token", "n"])
 
-    plain.select("ids").mapInArrow(count, "token long, n long").groupBy("token").agg(F.sum("n").alias("n")) \
+    plain.select("used", "times").mapInArrow(count, "token long, n long").groupBy("token").agg(F.sum("n").alias("n")) \
         .coalesce(1).write.parquet(f"{folder}/frequencies")
     table = spark.sparkContext.broadcast(_frequencies(spark, folder))
 
@@ -91,7 +94,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id:
         return {**{k: c[k] for k in ("part", "first_id", "before", "doc_ids", "counts")},
                 "block": [encode_block(np.frombuffer(x.as_buffer(), "<u4"), table.value) for x in c["ids"]]}
 
-    map_rows(plain, code, f"{_PLACES}, block binary").sortWithinPartitions("part", "before") \
+    map_rows(plain.drop("used", "times"), code, f"{_PLACES}, block binary").sortWithinPartitions("part", "before") \
         .write.option("compression", "none").parquet(f"{folder}/blocks")
 
 

@@ -10,6 +10,7 @@ from tokenizers import Tokenizer
 
 from billflow.llm.byte_bpe import decode, encode, read_ranks
 from billflow.llm.rans import CHECKPOINT, LANES, FrequencyTable, decode_block, encode_block, stretches
+from billflow.llm.subwords import PartEncoder
 from billflow.llm.token_counts import count_tokens
 from billflow.llm.token_files import read_token_files, write_token_files
 
@@ -43,6 +44,22 @@ def test_token_files_hold_the_library_s_ids_in_order(spark, docs, texts, nothing
     assert read_token_files(spark, f"{scratch}/none").count() == 0
 
 
+def test_token_files_count_ids_while_texts_are_encoded(spark, docs, scratch):
+    write_token_files(docs, f"{scratch}/tokens", file("byte_bpe_50k.json"), 2)
+    for row in spark.read.parquet(f"{scratch}/tokens/plain").collect():
+        used, times = np.unique(np.frombuffer(row.ids, "<u4"), return_counts=True)
+        assert np.frombuffer(row.used, np.int64).tolist() == used.tolist()
+        assert np.frombuffer(row.times, np.int64).tolist() == times.tolist()
+
+
+def test_new_parts_get_the_library_s_ids():
+    made_up = ["grün Øre, naïve. Ĳssel\nnext, line.\tx ×a a÷b", "ªb º µm ɐa Жук, 日本 x9 don't it's", " \u00a0a\u2003b  c, ,. ."]
+    ids = [Tokenizer.from_file(file("byte_bpe_50k.json")).encode(t, add_special_tokens=False).ids for t in made_up]
+    coder = PartEncoder(file("byte_bpe_50k.json"))
+    for _ in range(2):  # new parts first, then remembered ones
+        assert [x.tolist() for x in coder.encode(made_up)] == ids
+
+
 def test_blocks_decode_from_any_checkpoint_and_show_damage():
     random = np.random.default_rng(2)
     ids = (random.pareto(0.7, 3 * CHECKPOINT * LANES + 77) * 3).clip(0, 49_000).astype(np.uint32)
